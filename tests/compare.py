@@ -32,7 +32,7 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, pd.Timestamp):
         return int(v.tz_convert("UTC").value // 1000) if v.tzinfo else int(v.value // 1000)
-    if isinstance(v, datetime.datetime):
+    if isinstance(v, (datetime.datetime, datetime.date)):
         return _norm(pd.Timestamp(v))
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
