@@ -40,10 +40,11 @@ def interval_join(
     same names. All other column names must differ between the sides. The
     result has the left columns followed by the right ones, keys once.
     ``how='left'`` also keeps left rows without a partner (right columns null),
-    including those with a null key or time.
+    including those with a null key or time. ``how='semi'`` returns each left
+    row that has a partner, once, with the left columns only.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("how must be 'inner' or 'left'")
+    if how not in ("inner", "left", "semi"):
+        raise ValueError("how must be 'inner', 'left' or 'semi'")
     if before_ms < 0 or after_ms < 0:
         raise ValueError("bounds must be non-negative")
     keys = list(on)
@@ -72,6 +73,8 @@ def interval_join(
     for k, r in renamed.items():
         cond = cond & (lb[k] == rb[r])
     cond = cond & rb[right_time].between(lb[left_time] - F.lit(before_ms), lb[left_time] + F.lit(after_ms))
+    if how == "semi":
+        return lb.join(rb, cond, "left_semi").drop(_BLK)
     joined = lb.join(rb, cond, how).drop(_BLK, f"_ij_r{_BLK}", *renamed.values())
     if how == "left":
         rest = left.filter(~joinable)
