@@ -26,6 +26,7 @@ def interval_join(
     right: DataFrame,
     *,
     on: Sequence[str],
+    match: Sequence[str] = (),
     left_time: str,
     right_time: str,
     before_ms: int,
@@ -37,7 +38,9 @@ def interval_join(
     ``left_time - before_ms <= right_time <= left_time + after_ms``.
 
     ``on`` names key columns of ``left``; ``right`` must carry them under the
-    same names. All other column names must differ between the sides. The
+    same names. ``match`` names columns, also on both sides, that must be equal
+    with null equal to null. All other column names must differ between the
+    sides. The
     result has the left columns followed by the right ones, keys once.
     ``how='left'`` also keeps left rows without a partner (right columns null),
     including those with a null key or time. ``how='semi'`` returns each left
@@ -48,7 +51,8 @@ def interval_join(
     if before_ms < 0 or after_ms < 0:
         raise ValueError("bounds must be non-negative")
     keys = list(on)
-    clash = (set(left.columns) & set(right.columns)) - set(keys)
+    both = keys + list(match)
+    clash = (set(left.columns) & set(right.columns)) - set(both)
     if clash:
         raise ValueError(f"columns on both sides: {sorted(clash)}")
     bucket = bucket_ms or max(before_ms, after_ms, 1000)
@@ -61,7 +65,7 @@ def interval_join(
         r_ok = r_ok & F.col(k).isNotNull()
 
     lb = left.filter(joinable).withColumn(_BLK, floor_div(left_time, bucket))
-    renamed = {k: f"_ij_r_{k}" for k in keys}
+    renamed = {k: f"_ij_r_{k}" for k in both}
     rb = right.filter(r_ok)
     for k, r in renamed.items():
         rb = rb.withColumnRenamed(k, r)
@@ -70,8 +74,10 @@ def interval_join(
     rb = rb.withColumn(f"_ij_r{_BLK}", F.explode(F.sequence(first, last)))
 
     cond = lb[_BLK] == rb[f"_ij_r{_BLK}"]
-    for k, r in renamed.items():
-        cond = cond & (lb[k] == rb[r])
+    for k in keys:
+        cond = cond & (lb[k] == rb[renamed[k]])
+    for k in match:
+        cond = cond & lb[k].eqNullSafe(rb[renamed[k]])
     cond = cond & rb[right_time].between(lb[left_time] - F.lit(before_ms), lb[left_time] + F.lit(after_ms))
     if how == "semi":
         return lb.join(rb, cond, "left_semi").drop(_BLK)
@@ -79,7 +85,7 @@ def interval_join(
     if how == "left":
         rest = left.filter(~joinable)
         for f in right.schema.fields:
-            if f.name not in keys:
+            if f.name not in both:
                 rest = rest.withColumn(f.name, F.lit(None).cast(f.dataType))
         joined = joined.unionByName(rest)
     return joined

@@ -54,38 +54,36 @@ def _newest(prefix: str = "") -> Column:
 def reachable_left(left: DataFrame, changes: DataFrame, lookback_ms: int) -> DataFrame:
     """Left records whose lookback window holds a changed right record of
     their row key and channel (channel null-safe)."""
-    ch = changes.select("row_key", F.col("key2").alias("_ck2"), F.col("event_time").alias("_ct"))
-    # Channel equality is part of the semi-join condition through a struct key.
-    lk = left.withColumn("_lk", F.struct("row_key", "key2"))
-    chk = ch.withColumn("_ck", F.struct("row_key", F.col("_ck2").alias("key2"))).drop("_ck2")
-    pairs = interval_join(
-        lk.withColumn("_lt", F.col("event_time")),
-        chk,
+    ch = changes.select("row_key", "key2", F.col("event_time").alias("_ct"))
+    return interval_join(
+        left,
+        ch,
         on=["row_key"],
-        left_time="_lt",
+        match=["key2"],
+        left_time="event_time",
         right_time="_ct",
         before_ms=lookback_ms,
         after_ms=0,
-        how="inner",
+        how="semi",
     )
-    hit = pairs.filter(F.col("_lk.key2").eqNullSafe(F.col("_ck.key2"))).select("seq").distinct()
-    return left.join(hit, "seq", "left_semi")
 
 
 def candidates(left: DataFrame, history: DataFrame, lookback_ms: int) -> DataFrame:
     """(left record, right candidate) pairs: same row key, channel null-safe,
     right time within ``[t - lookback, t]``. Right columns are prefixed ``r_``."""
-    r = history.select("row_key", *[F.col(c).alias(f"r_{c}") for c in history.columns if c != "row_key"])
-    pairs = interval_join(
+    r = history.select(
+        "row_key", "key2", *[F.col(c).alias(f"r_{c}") for c in history.columns if c not in ("row_key", "key2")]
+    )
+    return interval_join(
         left,
         r,
         on=["row_key"],
+        match=["key2"],
         left_time="event_time",
         right_time="r_event_time",
         before_ms=lookback_ms,
         after_ms=0,
     )
-    return pairs.filter(F.col("key2").eqNullSafe(F.col("r_key2")))
 
 
 def backfill_changes(left: DataFrame, history: DataFrame, lookback_ms: int = BACKFILL_LOOKBACK_MS) -> DataFrame:

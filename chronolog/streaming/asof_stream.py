@@ -149,7 +149,7 @@ class LiveJoin:
                     new_left.select(*[c for c in LEFT_STATE.fieldNames() if c != "ans"]).withColumn(
                         "ans", F.lit(None).cast(ANSWER_TYPE)
                     )
-                )
+                ).withColumn("_emit", F.lit(False))
             else:
                 open_next = self._answers(open_left, right_buf, new_left, new_right, batch_id)
             self._evict(open_next, right_buf.unionByName(new_right), new_times, batch_id)
@@ -160,6 +160,8 @@ class LiveJoin:
             gated.unpersist()
 
     def _answers(self, open_left, right_buf, new_left, new_right, batch_id) -> DataFrame:
+        """Open left records with their answers after this batch; ``_emit``
+        marks a first answer or a revised one."""
         cfg = self.cfg
         candidates = right_buf.unionByName(new_right).filter(F.col("row_key").isNotNull())
         first = asof_join(
@@ -179,28 +181,27 @@ class LiveJoin:
         ).select(*LEFT_STATE.fieldNames())
 
         # Buffered left records: a new right record in the lookback may be newer.
-        r = new_right.select("row_key", *[F.col(c).alias(f"_r_{c}") for c in new_right.columns if c != "row_key"])
+        r = new_right.select(
+            "row_key", "key2", *[F.col(c).alias(f"_r_{c}") for c in new_right.columns if c not in ("row_key", "key2")]
+        )
         hits = interval_join(
             open_left.select("seq", "row_key", "key2", "event_time"),
             r,
             on=["row_key"],
+            match=["key2"],
             left_time="event_time",
             right_time="_r_event_time",
             before_ms=cfg.lookback_ms,
             after_ms=0,
-        ).filter(F.col("key2").eqNullSafe(F.col("_r_key2")))
+        )
         best_new = hits.groupBy(F.col("seq").alias("_hit_seq")).agg(F.max(_answer_struct("_r_")).alias("_best"))
         revised_all = open_left.join(best_new, open_left["seq"] == best_new["_hit_seq"], "left")
         better = F.col("_best").isNotNull() & (F.col("ans").isNull() | (F.col("_best") > F.col("ans")))
         revised_all = revised_all.withColumn("_changed", better).withColumn(
             "ans", F.when(better, F.col("_best")).otherwise(F.col("ans"))
         )
-        revised_all = revised_all.drop("_hit_seq", "_best")
-        changed = revised_all.filter("_changed").select(*LEFT_STATE.fieldNames())
-        appeared = first.filter(F.col("ans").isNotNull())
-        revisions = _answer_row(appeared.unionByName(changed)).withColumn("revision", F.lit(batch_id).cast("long"))
-        write_output(revisions, self.root, "revisions", batch_id)
-        return revised_all.select(*LEFT_STATE.fieldNames()).unionByName(first)
+        revised = revised_all.select(*LEFT_STATE.fieldNames(), F.col("_changed").alias("_emit"))
+        return revised.unionByName(first.withColumn("_emit", F.col("ans").isNotNull()))
 
     def _pairs(self, open_left, right_buf, new_left, new_right, batch_id) -> None:
         cfg = self.cfg
@@ -225,6 +226,8 @@ class LiveJoin:
         lefts = lefts.withColumn("_done", done).persist()
         try:
             if cfg.mode != "interval":
+                revisions = _answer_row(lefts.filter("_emit")).withColumn("revision", F.lit(batch_id).cast("long"))
+                write_output(revisions, self.root, "revisions", batch_id)
                 write_output(_answer_row(lefts.filter("_done")), self.root, "final", batch_id)
             st.write(lefts.filter(~F.col("_done")).select(*LEFT_STATE.fieldNames()), "left", batch_id)
         finally:
