@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronolog.session import run_dir
 from chronolog.streaming import jobs
+from chronolog.streaming.app import start_app
 from chronolog.streaming.asof_stream import LiveJoinConfig, run_live_join
 from chronolog.streaming.window_stream import WindowConfig, run_window_count
 
@@ -72,6 +73,18 @@ def stream_join_grace(spark: SparkSession, data_dir: str) -> DataFrame:
     return _live(spark, data_dir, "stream_join_grace", "interval").pairs()
 
 
+def live_gate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per log the live as-of join kept, dropped behind the 1 h grace, or
+    set aside (no event time, or over an hour ahead of arrival), to watch the grace."""
+    return _live(spark, data_dir, "live_gate_counts", "asof").gate_counts()
+
+
+def join_to_latest_app_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every revision the live application writes to its keyed output changelog."""
+    app = start_app(spark, _log(data_dir, "left_log"), _log(data_dir, "right_log"), run_dir(spark, "app"))
+    return app.changelog()
+
+
 def stream_window_grace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live 5 s windowed count per row key, accepting late records for an hour after a window ends."""
     job = run_window_count(
@@ -103,6 +116,15 @@ STREAM_JOIN_LATEST_FINAL_SQL = _KEPT_ANSWER + """
 SELECT kl.seq, kl.row_key, kl.event_time, kl.key2, kl.val, best.right_seq, best.right_event_time, best.right_val
 FROM kl LEFT JOIN best ON kl.seq = best.seq
 """
+LIVE_GATE_COUNTS_SQL = """
+WITH a AS (SELECT 'left' AS log, * FROM left_log UNION ALL SELECT 'right' AS log, * FROM right_log),
+p AS (SELECT *, event_time IS NOT NULL AND event_time <= epoch_ms(ingest_time) + 3600000 AS ok FROM a),
+st AS (SELECT *, max(CASE WHEN ok THEN event_time END) OVER (PARTITION BY log_partition ORDER BY ingest_time, seq
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS st FROM p)
+SELECT log, CASE WHEN NOT coalesce(ok, false) THEN 'set_aside'
+                 WHEN event_time < st - 3600000 THEN 'dropped' ELSE 'kept' END AS status, count(*) AS records
+FROM st GROUP BY 1, 2
+"""
 STREAM_JOIN_GRACE_SQL = _KEPT + """
 SELECT kl.seq AS left_seq, kr.seq AS right_seq FROM kl JOIN kr ON kl.row_key = kr.row_key
  AND kr.event_time BETWEEN kl.event_time - 5000 AND kl.event_time

@@ -42,6 +42,7 @@ ANSWER_TYPE = T.StructType(
         T.StructField("ingest_time", T.TimestampType()),
         T.StructField("seq", T.LongType()),
         T.StructField("val", T.IntegerType()),
+        T.StructField("key1", T.StringType()),
     ]
 )
 LEFT_STATE = T.StructType(
@@ -52,6 +53,8 @@ LEFT_STATE = T.StructType(
         T.StructField("event_time", T.LongType()),
         T.StructField("key2", T.StringType()),
         T.StructField("val", T.IntegerType()),
+        T.StructField("key1", T.StringType()),
+        T.StructField("ingest_time", T.TimestampType()),
         T.StructField("ans", ANSWER_TYPE),
     ]
 )
@@ -64,6 +67,7 @@ RIGHT_STATE = T.StructType(
         T.StructField("key2", T.StringType()),
         T.StructField("val", T.IntegerType()),
         T.StructField("ingest_time", T.TimestampType()),
+        T.StructField("key1", T.StringType()),
     ]
 )
 ANSWER_ROW = T.StructType(
@@ -229,6 +233,7 @@ class LiveJoin:
                 revisions = _answer_row(lefts.filter("_emit")).withColumn("revision", F.lit(batch_id).cast("long"))
                 write_output(revisions, self.root, "revisions", batch_id)
                 write_output(_answer_row(lefts.filter("_done")), self.root, "final", batch_id)
+                self.on_answers(lefts, new_times, batch_id)
             st.write(lefts.filter(~F.col("_done")).select(*LEFT_STATE.fieldNames()), "left", batch_id)
         finally:
             lefts.unpersist()
@@ -238,6 +243,10 @@ class LiveJoin:
         kept_rights = rights.filter(F.col("row_key").isNotNull()).join(t, "log_partition", "left").filter(keep_r)
         st.write(kept_rights.select(*RIGHT_STATE.fieldNames()), "right", batch_id)
 
+    def on_answers(self, lefts: DataFrame, new_times: DataFrame, batch_id: int) -> None:
+        """Called once per batch with the open left records and their answers
+        (``_emit`` marks new or revised answers, ``_done`` final ones)."""
+
     # -- results -----------------------------------------------------------
     def revisions(self) -> DataFrame:
         return read_output(self.spark, self.root, "revisions", REVISION_ROW)

@@ -114,3 +114,20 @@ def test_live_asof_restart(spark, feed, sf001):
     assert again.last_batch == n_files - 1
     assert_same(again.latest_answers(), sf001, sq.STREAM_JOIN_LATEST_UPDATES_SQL)
     assert_same(again.finals(), sf001, sq.STREAM_JOIN_LATEST_FINAL_SQL)
+
+
+def test_live_application_table_and_reset(spark, feed, sf001):
+    from chronolog.streaming.app import LIVE_APP_TABLE_SQL, TABLE_COLUMNS, start_app
+
+    root, n_files = feed
+    out = tempfile.mkdtemp(prefix="chronolog-app-")
+    app = start_app(spark, f"{root}/left_log", f"{root}/right_log", out, max_files_per_trigger=1)
+    assert app.last_batch == n_files - 1
+    assert_same(app.table().select(*TABLE_COLUMNS), sf001, LIVE_APP_TABLE_SQL)
+    # Running again reads nothing new and writes nothing.
+    again = start_app(spark, f"{root}/left_log", f"{root}/right_log", out, max_files_per_trigger=1)
+    assert again.root == app.root and again.changelog().count() == app.changelog().count()
+    # A reset reprocesses everything into a new run that replaces the old output.
+    fresh = start_app(spark, f"{root}/left_log", f"{root}/right_log", out, reset=True)
+    assert fresh.root != app.root
+    assert_same(fresh.table().select(*TABLE_COLUMNS), sf001, LIVE_APP_TABLE_SQL)
