@@ -10,21 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronolog.functions.aggregates import first_by_arrival, latest_by_arrival as last_arrived, newest_by_event_time
 from chronolog.functions.time import event_ts, floor_to
 from chronolog.sources import tables
 
 
 
-def newest():
-    """Event-time order with arrival as the tie-break: the later arrival wins a tie."""
-    return F.struct("event_time", "ingest_time", "seq")
-
-
-def arrived():
-    """Arrival order: append time, then record id."""
-    return F.struct("ingest_time", "seq")
-
-
 def _keyed(df: DataFrame, need_time: bool = True) -> DataFrame:
     cond = F.col("row_key").isNotNull()
     if need_time:
@@ -35,14 +26,14 @@ def _keyed(df: DataFrame, need_time: bool = True) -> DataFrame:
 def latest_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row key and channel, the whole right record with the greatest event time."""
     right = _keyed(tables.right_log(spark, data_dir))
-    rec = F.max_by(F.struct("seq", "event_time", "key1", "val"), newest()).alias("r")
+    rec = newest_by_event_time(F.struct("seq", "event_time", "key1", "val")).alias("r")
     return right.groupBy("row_key", "key2").agg(rec).select("row_key", "key2", "r.*")
 
 
 def latest_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row key and channel, the right value that arrived last, null or out of order alike."""
     right = _keyed(tables.right_log(spark, data_dir), need_time=False)
-    rec = F.max_by(F.struct("seq", "val"), arrived()).alias("r")
+    rec = last_arrived(F.struct("seq", "val")).alias("r")
     return right.groupBy("row_key", "key2").agg(rec).select("row_key", "key2", "r.*")
 
 
@@ -51,7 +42,7 @@ def arrival_order_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     right = _keyed(tables.right_log(spark, data_dir))
     rec = F.struct("seq", "val")
     g = right.groupBy("row_key", "key2").agg(
-        F.max_by(rec, arrived()).alias("a"), F.max_by(rec, newest()).alias("t")
+        last_arrived(rec).alias("a"), newest_by_event_time(rec).alias("t")
     )
     return g.filter(F.col("a.seq") != F.col("t.seq")).select(
         "row_key",
@@ -66,7 +57,7 @@ def arrival_order_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def downsample_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row key and channel, the newest right record in each minute of event time."""
     right = _keyed(tables.right_log(spark, data_dir))
-    rec = F.max_by(F.struct("event_time", "val"), newest()).alias("r")
+    rec = newest_by_event_time(F.struct("event_time", "val")).alias("r")
     return right.groupBy("row_key", "key2", floor_to("event_time", 60_000).alias("minute_start")).agg(rec).select(
         "row_key", "key2", "minute_start", "r.*"
     )
@@ -77,7 +68,7 @@ def latest_reading_table(left: DataFrame) -> DataFrame:
     g = _keyed(left).groupBy("row_key", "key2").agg(
         F.count(F.lit(1)).alias("records"),
         F.max("event_time").alias("last_event_time"),
-        F.max_by("val", newest()).alias("last_val"),
+        newest_by_event_time("val").alias("last_val"),
     )
     return g.withColumn("row_time", event_ts("last_event_time"))
 
@@ -97,7 +88,7 @@ def materialize_table(spark: SparkSession, data_dir: str, table_name: str | None
 def dedupe_log(df: DataFrame, log: str) -> DataFrame:
     """Collapse producer resends: equal key, time and values (null-safe), first arrival kept."""
     fields = ["row_key", "event_time", "key1", "key2", "val"]
-    g = df.groupBy(*fields).agg(F.min_by("seq", arrived()).alias("seq"), F.count(F.lit(1)).alias("copies"))
+    g = df.groupBy(*fields).agg(first_by_arrival("seq").alias("seq"), F.count(F.lit(1)).alias("copies"))
     return g.select(F.lit(log).alias("log"), "seq", *fields, "copies")
 
 
