@@ -106,6 +106,16 @@ def tagged_streams(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.select(F.lit("left").alias("log"), *cols).unionByName(right.select(F.lit("right").alias("log"), *cols))
 
 
+def with_keys_of(df: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``df`` whose keys (null-safe) occur in ``other``."""
+    ks = other.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
+    cond = None
+    for k in keys:
+        c = df[k].eqNullSafe(ks[f"_k_{k}"])
+        cond = c if cond is None else cond & c
+    return df.join(ks, cond, "left_semi")
+
+
 def _answer_struct(prefix: str = "") -> F.Column:
     return F.struct(*[F.col(f"{prefix}{f.name}").alias(f.name) for f in ANSWER_TYPE.fields])
 
@@ -167,7 +177,13 @@ class LiveJoin:
         """Open left records with their answers after this batch; ``_emit``
         marks a first answer or a revised one."""
         cfg = self.cfg
-        candidates = right_buf.unionByName(new_right).filter(F.col("row_key").isNotNull())
+        # Only buffered right records of keys with new left records can answer
+        # them; the semi-join keeps the buffer out of the shuffle.
+        candidates = (
+            with_keys_of(right_buf, new_left, ["row_key", "key2"])
+            .unionByName(new_right)
+            .filter(F.col("row_key").isNotNull())
+        )
         first = asof_join(
             new_left.select(*[c for c in LEFT_STATE.fieldNames() if c != "ans"]),
             candidates,
@@ -189,7 +205,7 @@ class LiveJoin:
             "row_key", "key2", *[F.col(c).alias(f"_r_{c}") for c in new_right.columns if c not in ("row_key", "key2")]
         )
         hits = interval_join(
-            open_left.select("seq", "row_key", "key2", "event_time"),
+            with_keys_of(open_left, new_right, ["row_key", "key2"]).select("seq", "row_key", "key2", "event_time"),
             r,
             on=["row_key"],
             match=["key2"],
@@ -217,7 +233,8 @@ class LiveJoin:
                 l, r, on=["row_key"], left_time="lt", right_time="rt", before_ms=cfg.lookback_ms, after_ms=0
             ).select("left_seq", "right_seq")
 
-        both = pairs(new_left, right_buf.unionByName(new_right)).unionByName(pairs(open_left, new_right))
+        near_right = with_keys_of(right_buf, new_left, ["row_key"]).unionByName(new_right)
+        both = pairs(new_left, near_right).unionByName(pairs(with_keys_of(open_left, new_right, ["row_key"]), new_right))
         write_output(both, self.root, "pairs", batch_id)
 
     def _evict(self, open_next, rights, new_times, batch_id) -> None:
