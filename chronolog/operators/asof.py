@@ -29,7 +29,12 @@ from pyspark.sql import functions as F
 from chronolog.functions.time import floor_div
 from chronolog.operators.scan import prefix_scan
 
+# Bucket width without a lookback: the buckets are chained, one carry row each.
 DEFAULT_BUCKET_MS = 60_000
+# With a lookback W, buckets of this many W (at least MIN_BUCKET_MS) wide: a
+# right row is copied into the next bucket with probability about 1/this.
+BUCKETS_PER_LOOKBACK = 4
+MIN_BUCKET_MS = 10_000
 
 _T = "_asof_t"
 _SIDE = "_asof_side"
@@ -61,7 +66,7 @@ def asof_join(
     lookback_ms: int | None = None,
     how: str = "inner",
     strict: bool = False,
-    bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_ms: int | None = None,
 ) -> DataFrame:
     """Join each left row to the newest right row at or before its time.
 
@@ -76,6 +81,10 @@ def asof_join(
     right column). ``how='inner'`` keeps left rows with an answer;
     ``how='left'`` keeps every left row, with nulls when there is none. A left
     row with a null key or time never has an answer.
+
+    ``bucket_ms`` sets the time bucket that splits each key's rows across
+    tasks; by default four lookbacks (at least 10 s) with a lookback, and one
+    minute without.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
@@ -86,6 +95,8 @@ def asof_join(
     clash = set(right_columns) & set(left_cols)
     if clash:
         raise ValueError(f"right output columns clash with left columns: {sorted(clash)}")
+    if bucket_ms is None:
+        bucket_ms = DEFAULT_BUCKET_MS if lookback_ms is None else max(BUCKETS_PER_LOOKBACK * lookback_ms, MIN_BUCKET_MS)
     bucket = max(bucket_ms, lookback_ms or 0, 1)
 
     joinable = _all_not_null(list(on) + [left_time])

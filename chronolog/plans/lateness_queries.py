@@ -182,7 +182,7 @@ FROM {t} WHERE row_key IS NOT NULL AND event_time IS NOT NULL
 """
 CLASSIFY_LATENESS_SQL = f"SELECT seq, class, delay_ms FROM ({_CLASSIFY.format(t='left_log')})"
 LATENESS_PROFILE_SQL = f"""
-SELECT log, CAST(ingest_time AS DATE) AS day, class, count(*) AS records FROM (
+SELECT log, CAST(make_timestamp(epoch_us(ingest_time)) AS DATE) AS day, class, count(*) AS records FROM (
   SELECT 'left' AS log, * FROM ({_CLASSIFY.format(t='left_log')})
   UNION ALL SELECT 'right' AS log, * FROM ({_CLASSIFY.format(t='right_log')})
 ) GROUP BY 1, 2, 3

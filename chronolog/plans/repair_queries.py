@@ -285,9 +285,9 @@ SELECT y.patch_seq, l.seq, l.event_time FROM y JOIN left_log l
  AND (y.nxt IS NULL OR l.event_time < y.nxt)
 """
 ASOF_REVISIONS_BY_BATCH_SQL = """
-WITH l AS (SELECT seq, row_key, key2, event_time, date_trunc('hour', ingest_time) AS lh
+WITH l AS (SELECT seq, row_key, key2, event_time, make_timestamp(epoch_us(ingest_time) - epoch_us(ingest_time) % 3600000000) AS lh
            FROM left_log WHERE event_time IS NOT NULL),
-r AS (SELECT seq, row_key, key2, event_time, val, ingest_time, date_trunc('hour', ingest_time) AS rh
+r AS (SELECT seq, row_key, key2, event_time, val, ingest_time, make_timestamp(epoch_us(ingest_time) - epoch_us(ingest_time) % 3600000000) AS rh
       FROM right_log WHERE event_time IS NOT NULL),
 c AS (SELECT l.seq, greatest(l.lh, r.rh) AS h, r.seq AS rseq, r.event_time AS ret, r.val AS rval, r.ingest_time AS ri
       FROM l JOIN r ON l.row_key = r.row_key AND l.key2 IS NOT DISTINCT FROM r.key2
