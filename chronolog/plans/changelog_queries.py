@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from chronolog.functions.keys import composite_key, split_group_row_key
 from chronolog.functions.time import MS_PER_HOUR, event_ts
+from chronolog.session import run_dir
 from chronolog.sources import tables
 
 PAYLOAD_FIELDS = ["event_time", "key2", "x_val", "y_val"]
@@ -91,11 +92,12 @@ def tombstone_records(tombstones: DataFrame) -> DataFrame:
 def changelog_tombstones(spark: SparkSession, data_dir: str, append_to: str | None = None) -> DataFrame:
     """Live keys too old to keep, as the tombstones that would delete them.
 
-    With ``append_to`` the tombstone records are appended to that changelog folder.
+    The tombstone records are appended to the changelog folder ``append_to``
+    (a new folder under the shared folder by default).
     """
     tomb = retire_old_keys(tables.table_updates(spark, data_dir))
-    if append_to:
-        tombstone_records(tomb).write.mode("append").parquet(append_to)
+    append_to = append_to or f"{run_dir(spark, 'changelog_tombstones')}/changelog"
+    tombstone_records(tomb).write.mode("append").parquet(append_to)
     return tomb
 
 
@@ -177,20 +179,19 @@ def changelog_upsert_merge(
 ) -> DataFrame:
     """Bring the table stored at ``at`` up to date with the updates appended after it.
 
-    With ``table_dir`` the stored table is written there first, and the merged
-    table is written as its next version beside it and read back.
+    The stored table is written to ``<table_dir>/v0`` first (a new folder under
+    the shared folder by default); the merged table is written as its next
+    version ``v1`` beside it and read back.
     """
+    table_dir = table_dir or run_dir(spark, "changelog_upsert_merge")
     upd = tables.table_updates(spark, data_dir)
-    stored = compact(upd, until=at).select("row_key", *PAYLOAD_FIELDS, "log_offset")
-    if table_dir:
-        stored.write.mode("overwrite").parquet(f"{table_dir}/v0")
-        stored = spark.read.parquet(f"{table_dir}/v0")
+    compact(upd, until=at).select("row_key", *PAYLOAD_FIELDS, "log_offset").write.mode("overwrite").parquet(
+        f"{table_dir}/v0"
+    )
+    stored = spark.read.parquet(f"{table_dir}/v0")
     later = upd.filter(F.col("ingest_time") > _instant(at))
-    merged = upsert_merge(stored, later)
-    if table_dir:
-        merged.write.mode("overwrite").parquet(f"{table_dir}/v1")
-        merged = spark.read.parquet(f"{table_dir}/v1")
-    return merged
+    upsert_merge(stored, later).write.mode("overwrite").parquet(f"{table_dir}/v1")
+    return spark.read.parquet(f"{table_dir}/v1")
 
 
 def unwindow_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chronolog.functions.aggregates import first_by_arrival, latest_by_arrival as last_arrived, newest_by_event_time
 from chronolog.functions.time import event_ts, floor_to
+from chronolog.session import run_dir, save_table
 from chronolog.sources import tables
 
 
@@ -73,16 +74,11 @@ def latest_reading_table(left: DataFrame) -> DataFrame:
     return g.withColumn("row_time", event_ts("last_event_time"))
 
 
-def materialize_table(spark: SparkSession, data_dir: str, table_name: str | None = None) -> DataFrame:
-    """A named table per row key and channel, timed by its latest event time.
-
-    With ``table_name`` the table is saved to the catalog and read back.
-    """
+def materialize_table(spark: SparkSession, data_dir: str, table_name: str = "latest_reading") -> DataFrame:
+    """A named table per row key and channel, timed by its latest event time
+    (``row_time``), saved under the shared folder and read back."""
     df = latest_reading_table(tables.left_log(spark, data_dir))
-    if table_name:
-        df.write.mode("overwrite").saveAsTable(table_name)
-        return spark.table(table_name)
-    return df
+    return save_table(spark, df, table_name, f"{run_dir(spark, table_name)}/table")
 
 
 def dedupe_log(df: DataFrame, log: str) -> DataFrame:
@@ -95,15 +91,17 @@ def dedupe_log(df: DataFrame, log: str) -> DataFrame:
 def dedupe_resent_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both logs without producer resends, each record's first arrival kept.
 
-    With ``out_dir`` the deduplicated records are written as one table per log
-    (``<out_dir>/left_log``, ``<out_dir>/right_log``) and read back.
+    The deduplicated records are written as one table per log
+    (``<out_dir>/left_log``, ``<out_dir>/right_log``; a new folder under the
+    shared folder by default) and read back.
     """
-    parts = {log: dedupe_log(tables.read_table(spark, data_dir, f"{log}_log"), log) for log in ("left", "right")}
-    if out_dir:
-        for log, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{out_dir}/{log}_log")
-        parts = {log: spark.read.parquet(f"{out_dir}/{log}_log") for log in parts}
-    return parts["left"].unionByName(parts["right"])
+    out_dir = out_dir or run_dir(spark, "dedupe_resent_records")
+    for log in ("left", "right"):
+        dedupe_log(tables.read_table(spark, data_dir, f"{log}_log"), log).write.mode("overwrite").parquet(
+            f"{out_dir}/{log}_log"
+        )
+    parts = [spark.read.parquet(f"{out_dir}/{log}_log") for log in ("left", "right")]
+    return parts[0].unionByName(parts[1])
 
 
 _NEWEST_RIGHT = "row_number() OVER (PARTITION BY row_key, key2 ORDER BY event_time DESC, ingest_time DESC, seq DESC)"

@@ -9,6 +9,7 @@ from chronolog.functions.keys import composite_key as composite_key_of
 from chronolog.functions.keys import group_row_key as group_row_key_of
 from chronolog.functions.time import delay_ms, event_ts, floor_div, floor_to
 from chronolog.operators.scan import prefix_scan
+from chronolog.session import run_dir
 from chronolog.sources import tables
 
 TABLE_WINDOW_MS = 3_000
@@ -19,11 +20,12 @@ REPLAY_BLOCK_US = 1_000_000
 def assign_event_time(spark: SparkSession, data_dir: str, reject_dir: str | None = None) -> DataFrame:
     """Each left record's event time as a timestamp; records without one are rejected.
 
-    With ``reject_dir`` the rejected records are written there.
+    The rejected records are written to ``reject_dir`` (a new folder under the
+    shared folder by default).
     """
     left = tables.left_log(spark, data_dir)
-    if reject_dir:
-        left.filter(F.col("event_time").isNull()).write.mode("overwrite").parquet(reject_dir)
+    reject_dir = reject_dir or f"{run_dir(spark, 'assign_event_time')}/rejects"
+    left.filter(F.col("event_time").isNull()).write.mode("overwrite").parquet(reject_dir)
     return left.filter(F.col("event_time").isNotNull()).select("seq", event_ts("event_time").alias("event_ts"))
 
 

@@ -17,6 +17,7 @@ from chronolog.functions.time import utc_hour_of_ts
 from chronolog.operators.asof import asof_join
 from chronolog.operators.interval import interval_join
 from chronolog.plans.common import left_timed, right_timed
+from chronolog.session import run_dir
 from chronolog.sources import tables
 
 BACKFILL_LOOKBACK_MS = 1_000
@@ -112,33 +113,32 @@ def backfill_changes(left: DataFrame, history: DataFrame, lookback_ms: int = BAC
 def backfill_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every left record whose as-of answer changes when the corrections are applied.
 
-    With ``out_dir``: the patches are appended to the right history
-    (``<out_dir>/right_history``), the changed rows written to
-    ``<out_dir>/changes``, and the updated as-of result table (log plus patches)
-    to ``<out_dir>/result``.
+    Under ``out_dir`` (a new folder under the shared folder by default) the
+    patches are appended to the right history (``right_history``), the changed
+    rows written to ``changes``, and the updated as-of result table (log plus
+    patches) to ``result``. Returns the changed rows read back.
     """
     left = left_timed(spark, data_dir)
     history = right_history(spark, data_dir)
     changes = backfill_changes(left, history)
-    if out_dir:
-        history.write.mode("overwrite").parquet(f"{out_dir}/right_history")
-        changes.write.mode("overwrite").parquet(f"{out_dir}/changes")
-        hist = spark.read.parquet(f"{out_dir}/right_history")
-        result = asof_join(
-            left.select("seq", "row_key", "event_time", "key2", "val"),
-            hist,
-            on=["row_key"],
-            match=["key2"],
-            left_time="event_time",
-            right_time="event_time",
-            right_columns={"right_seq": "seq", "right_event_time": "event_time", "right_val": "val"},
-            right_order=["ingest_time", "src", "seq"],
-            lookback_ms=BACKFILL_LOOKBACK_MS,
-            how="left",
-        )
-        result.write.mode("overwrite").parquet(f"{out_dir}/result")
-        return spark.read.parquet(f"{out_dir}/changes")
-    return changes
+    out_dir = out_dir or run_dir(spark, "backfill_corrections")
+    history.write.mode("overwrite").parquet(f"{out_dir}/right_history")
+    changes.write.mode("overwrite").parquet(f"{out_dir}/changes")
+    hist = spark.read.parquet(f"{out_dir}/right_history")
+    result = asof_join(
+        left.select("seq", "row_key", "event_time", "key2", "val"),
+        hist,
+        on=["row_key"],
+        match=["key2"],
+        left_time="event_time",
+        right_time="event_time",
+        right_columns={"right_seq": "seq", "right_event_time": "event_time", "right_val": "val"},
+        right_order=["ingest_time", "src", "seq"],
+        lookback_ms=BACKFILL_LOOKBACK_MS,
+        how="left",
+    )
+    result.write.mode("overwrite").parquet(f"{out_dir}/result")
+    return spark.read.parquet(f"{out_dir}/changes")
 
 
 def patch_impact_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,13 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def save_table(spark: SparkSession, df, name: str, folder: str):
+    """Write ``df`` to ``folder`` and register it as the named table ``name``;
+    returns the table."""
+    df.write.mode("overwrite").option("path", folder).saveAsTable(name)
+    return spark.table(name)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -1,4 +1,4 @@
-"""Operators on small hand-built logs: the study's sample (one key, left rows
+"""Operators on small hand-built logs: a sample of one key (left rows
 every second with rising values, two right rows) and edge cases."""
 
 from __future__ import annotations
