@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from chronolog.functions.keys import composite_key, split_group_row_key
 from chronolog.functions.time import MS_PER_HOUR, event_ts
+from chronolog.operators.scan import prefix_scan
 from chronolog.session import run_dir
 from chronolog.sources import tables
 
@@ -26,6 +27,8 @@ SNAPSHOT_AT = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
 LATER_SNAPSHOT_AT = dt.datetime(2026, 3, 22, tzinfo=dt.timezone.utc)
 # Live keys whose event time is this far behind the newest live key are retired.
 RETENTION_MS = MS_PER_HOUR
+# Hash blocks that number a partition's tombstones in parallel.
+TOMBSTONE_BLOCKS = 4096
 
 
 def _instant(t: dt.datetime) -> Column:
@@ -76,13 +79,31 @@ def retire_old_keys(updates: DataFrame, retention_ms: int = RETENTION_MS) -> Dat
     return live.filter(F.col("event_time") < cutoff).select("row_key", "log_partition")
 
 
-def tombstone_records(tombstones: DataFrame) -> DataFrame:
-    """Tombstones as changelog records (null payload) ready to append."""
+def tombstone_records(tombstones: DataFrame, updates: DataFrame) -> DataFrame:
+    """Tombstones as changelog records (null payload) ready to append.
+
+    Each gets the next free offset of its key's partition, after the
+    partition's end offset in ``updates``, so it is the key's last update.
+    Offsets are numbered with a prefix count per partition over hashed blocks
+    of keys, so no partition's tombstones meet in one task.
+    """
     window_type = tables.UPDATES_SCHEMA["time_window"].dataType
-    return tombstones.select(
+    ends = updates.groupBy("log_partition").agg((F.max("log_offset") + 1).alias("_end"))
+    blocks = F.pmod(F.xxhash64("row_key"), F.lit(TOMBSTONE_BLOCKS))
+    ranked = prefix_scan(
+        tombstones.withColumn("_blk", blocks),
+        partition_by=["log_partition"],
+        order_by=["_blk", "row_key"],
+        value=F.lit(1).cast("long"),
+        op="sum",
+        output="_rank",
+        block=F.col("_blk"),
+    )
+    # One row per log partition: a small, fixed number.
+    return ranked.join(F.broadcast(ends), "log_partition", "left").select(
         "row_key",
         "log_partition",
-        F.lit(None).cast("long").alias("log_offset"),
+        (F.coalesce(F.col("_end"), F.lit(0)) + F.col("_rank") - 1).alias("log_offset"),
         F.current_timestamp().alias("ingest_time"),
         F.lit(None).cast(window_type).alias("time_window"),
         F.lit(None).cast(tables.PAYLOAD_TYPE).alias("payload"),
@@ -95,9 +116,10 @@ def changelog_tombstones(spark: SparkSession, data_dir: str, append_to: str | No
     The tombstone records are appended to the changelog folder ``append_to``
     (a new folder under the shared folder by default).
     """
-    tomb = retire_old_keys(tables.table_updates(spark, data_dir))
+    updates = tables.table_updates(spark, data_dir)
+    tomb = retire_old_keys(updates)
     append_to = append_to or f"{run_dir(spark, 'changelog_tombstones')}/changelog"
-    tombstone_records(tomb).write.mode("append").parquet(append_to)
+    tombstone_records(tomb, updates).write.mode("append").parquet(append_to)
     return tomb
 
 
