@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from chronolog.operators.asof import asof_join
 from chronolog.operators.interval import interval_join
 from chronolog.sources.tables import LOG_SCHEMA
-from chronolog.streaming.gate import DROPPED, KEPT, SET_ASIDE, TIMES_SCHEMA, advance_times, gate_records
+from chronolog.streaming.gate import KEPT, TIMES_SCHEMA, advance_times, gate_records
 from chronolog.streaming.state import BatchState, last_batch, read_output, write_output, write_progress
 
 ANSWER_TYPE = T.StructType(
@@ -266,7 +266,7 @@ class LiveJoin:
 
     # -- results -----------------------------------------------------------
     def revisions(self) -> DataFrame:
-        return read_output(self.spark, self.root, "revisions", REVISION_ROW)
+        return read_output(self.spark, self.root, "revisions", REVISION_ROW).drop("batch_id")
 
     def latest_answers(self) -> DataFrame:
         """Compacted revisions: the last answer of every left record that has one."""
@@ -292,9 +292,6 @@ class LiveJoin:
         return c.groupBy("log", "status").agg(F.sum("records").alias("records"))
 
 
-STATUSES = (KEPT, DROPPED, SET_ASIDE)
-
-
 def run_live_join(
     spark: SparkSession,
     left_path,
