@@ -53,9 +53,13 @@ def classify(df: DataFrame) -> DataFrame:
     keyed = df.filter(F.col("row_key").isNotNull() & F.col("event_time").isNotNull())
     seen = newest_earlier_time(keyed, ["row_key"], "_newest")
     d = delay_ms("ingest_time", "event_time")
+    # More than LATE_AFTER_MS after the event, counting the append time's
+    # digits below the millisecond that the truncated delay leaves out.
+    sub_ms = F.pmod(F.unix_micros("ingest_time"), F.lit(1000)) > 0
+    late = (d > LATE_AFTER_MS) | ((d == LATE_AFTER_MS) & sub_ms)
     cls = (
         F.when(F.col("event_time") < F.col("_newest"), "out_of_order")
-        .when(d > LATE_AFTER_MS, "late")
+        .when(late, "late")
         .otherwise("on_time")
     )
     return seen.withColumn("class", cls).withColumn("delay_ms", d).drop("_newest")
@@ -176,7 +180,7 @@ _CLASSIFY = """
 SELECT *, CASE WHEN event_time < max(event_time) OVER (PARTITION BY row_key ORDER BY ingest_time, seq
                                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
                THEN 'out_of_order'
-               WHEN epoch_ms(ingest_time) - event_time > 5000 THEN 'late' ELSE 'on_time' END AS class,
+               WHEN epoch_us(ingest_time) - event_time * 1000 > 5000000 THEN 'late' ELSE 'on_time' END AS class,
        epoch_ms(ingest_time) - event_time AS delay_ms
 FROM {t} WHERE row_key IS NOT NULL AND event_time IS NOT NULL
 """

@@ -181,3 +181,17 @@ def test_table_key(spark):
     df = spark.createDataFrame([(3000, "k2"), (3000, None)], "t long, k string")
     got = sorted(r["key"] for r in df.select(group_row_key("t", "k").alias("key")).collect())
     assert got == ["3000|+|k2", "3000|+|null"]
+
+
+def test_late_boundary_counts_sub_millisecond_digits(spark):
+    from chronolog.plans.lateness_queries import classify
+
+    rows = [
+        (1, "k", T0, 5_000_000, 0),  # appended exactly 5 s after: on time
+        (2, "k", T0 + 10, 5_000_500, 1),  # 5 s and half a millisecond after: late
+        (3, "k", T0 + 20, 5_001_000, 2),  # 5.001 s after: late
+    ]
+    df = spark.createDataFrame(rows, "seq long, row_key string, event_time long, delay_us long, i int")
+    df = df.withColumn("ingest_time", F.timestamp_micros(F.col("event_time") * 1000 + F.col("delay_us")))
+    got = {r["seq"]: (r["class"], r["delay_ms"]) for r in classify(df).collect()}
+    assert got == {1: ("on_time", 5000), 2: ("late", 5000), 3: ("late", 5001)}
