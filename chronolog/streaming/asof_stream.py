@@ -140,6 +140,7 @@ class LiveJoin:
         self.spark, self.root, self.cfg = spark, root.rstrip("/"), cfg
         self.state = BatchState(spark, f"{self.root}/state")
         self.last_batch = last_batch(spark, self.root)
+        self._fresh = False
 
     # -- one micro-batch -------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -148,6 +149,9 @@ class LiveJoin:
         open_left = st.read("left", batch_id, LEFT_STATE)
         right_buf = st.read("right", batch_id, RIGHT_STATE)
 
+        # The first batch starts from empty buffers: nothing to narrow or revise.
+        self._fresh = batch_id == 0
+        batch = batch.persist()
         gated = gate_records(batch, times, cfg.grace_ms).persist()
         try:
             write_output(
@@ -159,19 +163,22 @@ class LiveJoin:
             new_times = advance_times(times, kept)
             if cfg.mode == "interval":
                 self._pairs(open_left, right_buf, new_left, new_right, batch_id)
-                open_next = open_left.unionByName(
-                    new_left.select(*[c for c in LEFT_STATE.fieldNames() if c != "ans"]).withColumn(
-                        "ans", F.lit(None).cast(ANSWER_TYPE)
-                    )
-                ).withColumn("_emit", F.lit(False))
+                fresh_left = new_left.select(*[c for c in LEFT_STATE.fieldNames() if c != "ans"]).withColumn(
+                    "ans", F.lit(None).cast(ANSWER_TYPE)
+                )
+                open_next = (fresh_left if self._fresh else open_left.unionByName(fresh_left)).withColumn(
+                    "_emit", F.lit(False)
+                )
             else:
                 open_next = self._answers(open_left, right_buf, new_left, new_right, batch_id)
-            self._evict(open_next, right_buf.unionByName(new_right), new_times, batch_id)
+            rights = new_right if self._fresh else right_buf.unionByName(new_right)
+            self._evict(open_next, rights, new_times, batch_id)
             st.write(new_times, "times", batch_id)
             write_progress(self.spark, self.root, batch_id)
             self.last_batch = batch_id
         finally:
             gated.unpersist()
+            batch.unpersist()
 
     def _answers(self, open_left, right_buf, new_left, new_right, batch_id) -> DataFrame:
         """Open left records with their answers after this batch; ``_emit``
@@ -179,11 +186,11 @@ class LiveJoin:
         cfg = self.cfg
         # Only buffered right records of keys with new left records can answer
         # them; the semi-join keeps the buffer out of the shuffle.
-        candidates = (
-            with_keys_of(right_buf, new_left, ["row_key", "key2"])
-            .unionByName(new_right)
-            .filter(F.col("row_key").isNotNull())
-        )
+        if self._fresh:
+            candidates = new_right
+        else:
+            candidates = with_keys_of(right_buf, new_left, ["row_key", "key2"]).unionByName(new_right)
+        candidates = candidates.filter(F.col("row_key").isNotNull())
         first = asof_join(
             new_left.select(*[c for c in LEFT_STATE.fieldNames() if c != "ans"]),
             candidates,
@@ -199,6 +206,9 @@ class LiveJoin:
         first = first.withColumn(
             "ans", F.when(F.col("_a_seq").isNotNull(), _answer_struct("_a_"))
         ).select(*LEFT_STATE.fieldNames())
+        first = first.withColumn("_emit", F.col("ans").isNotNull())
+        if self._fresh:
+            return first
 
         # Buffered left records: a new right record in the lookback may be newer.
         r = new_right.select(
@@ -221,7 +231,7 @@ class LiveJoin:
             "ans", F.when(better, F.col("_best")).otherwise(F.col("ans"))
         )
         revised = revised_all.select(*LEFT_STATE.fieldNames(), F.col("_changed").alias("_emit"))
-        return revised.unionByName(first.withColumn("_emit", F.col("ans").isNotNull()))
+        return revised.unionByName(first)
 
     def _pairs(self, open_left, right_buf, new_left, new_right, batch_id) -> None:
         cfg = self.cfg
@@ -233,8 +243,13 @@ class LiveJoin:
                 l, r, on=["row_key"], left_time="lt", right_time="rt", before_ms=cfg.lookback_ms, after_ms=0
             ).select("left_seq", "right_seq")
 
-        near_right = with_keys_of(right_buf, new_left, ["row_key"]).unionByName(new_right)
-        both = pairs(new_left, near_right).unionByName(pairs(with_keys_of(open_left, new_right, ["row_key"]), new_right))
+        if self._fresh:
+            both = pairs(new_left, new_right)
+        else:
+            near_right = with_keys_of(right_buf, new_left, ["row_key"]).unionByName(new_right)
+            both = pairs(new_left, near_right).unionByName(
+                pairs(with_keys_of(open_left, new_right, ["row_key"]), new_right)
+            )
         write_output(both, self.root, "pairs", batch_id)
 
     def _evict(self, open_next, rights, new_times, batch_id) -> None:
