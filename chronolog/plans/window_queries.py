@@ -48,7 +48,9 @@ def sessions(df: DataFrame, *, key: str, time: str, gap_ms: int, block_ms: int =
     the previous row of its key in time order.
 
     Spark's ``session_window`` merges sessions in one sorted pass per key,
-    which puts a hot key in one task. Here both steps are segmented scans over
+    which puts a hot key in one task, and it merges sessions that touch, so a
+    record exactly ``gap_ms`` after the previous one would stay in its
+    session. Here both steps are segmented scans over
     time blocks: the previous time of every row, then the start of the session
     it belongs to (the latest session start at or before it).
     Returns key, session_start, session_end (last time + gap) and records.

@@ -195,3 +195,32 @@ def test_late_boundary_counts_sub_millisecond_digits(spark):
     df = df.withColumn("ingest_time", F.timestamp_micros(F.col("event_time") * 1000 + F.col("delay_us")))
     got = {r["seq"]: (r["class"], r["delay_ms"]) for r in classify(df).collect()}
     assert got == {1: ("on_time", 5000), 2: ("late", 5000), 3: ("late", 5001)}
+
+
+def test_sessions_equal_spark_session_window_off_the_boundary(spark):
+    from chronolog.functions.time import event_ts, ts_ms
+    from chronolog.plans.window_queries import sessions
+
+    # Gaps just under and just over 5 s, equal times, and tiny scan blocks.
+    times = {"a": [0, 4_999, 9_998, 14_999, 14_999, 30_000, 34_999, 40_000], "b": [100, 5_099, 5_099, 60_000]}
+    rows = [(k, T0 + t, i, i) for k, ts in times.items() for i, t in enumerate(ts)]
+    df = spark.createDataFrame(rows, "row_key string, event_time long, seq long, i int")
+    df = df.withColumn("ingest_time", F.timestamp_seconds(F.col("seq")))
+    got = sessions(df, key="row_key", time="event_time", gap_ms=5_000, block_ms=7_000)
+    ref = df.groupBy("row_key", F.session_window(event_ts("event_time"), "5 seconds").alias("s")).agg(
+        F.count(F.lit(1)).alias("records")
+    )
+    ref = ref.select("row_key", ts_ms("s.start").alias("session_start"), ts_ms("s.end").alias("session_end"), "records")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, ref.collect()))
+
+
+def test_a_gap_of_exactly_the_timeout_starts_a_new_session(spark):
+    # Spark's session_window merges sessions that touch; here a record the
+    # full gap after the previous one opens a new session.
+    from chronolog.plans.window_queries import sessions
+
+    rows = [("a", T0, 1), ("a", T0 + 5_000, 2), ("b", T0, 3), ("b", T0 + 4_999, 4)]
+    df = spark.createDataFrame(rows, "row_key string, event_time long, seq long")
+    df = df.withColumn("ingest_time", F.timestamp_seconds(F.col("seq")))
+    got = sorted(map(tuple, sessions(df, key="row_key", time="event_time", gap_ms=5_000).collect()))
+    assert got == [("a", T0, T0 + 5_000, 1), ("a", T0 + 5_000, T0 + 10_000, 1), ("b", T0, T0 + 9_999, 2)]
