@@ -224,3 +224,35 @@ def test_a_gap_of_exactly_the_timeout_starts_a_new_session(spark):
     df = df.withColumn("ingest_time", F.timestamp_seconds(F.col("seq")))
     got = sorted(map(tuple, sessions(df, key="row_key", time="event_time", gap_ms=5_000).collect()))
     assert got == [("a", T0, T0 + 5_000, 1), ("a", T0 + 5_000, T0 + 10_000, 1), ("b", T0, T0 + 9_999, 2)]
+
+
+def test_forward_fill_grid_edges(spark):
+    import datetime as dt
+
+    from chronolog.plans.asof_queries import forward_fill
+
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    end = dt.datetime(2026, 3, 1, 4, tzinfo=dt.timezone.utc)
+    h0 = int(start.timestamp() * 1000)
+    hour = 3_600_000
+    rows = [
+        ("k", h0 + hour, 1, 1),  # exactly on the 01:00 grid point
+        ("k", h0 + hour, 2, 2),  # same time, later arrival: wins
+        ("k", h0 + 2 * hour + 5, 3, 3),  # just after 02:00: first counts at 03:00
+        ("j", h0 - 10 * hour, 9, 4),  # long before the grid: fills every point
+    ]
+    df = spark.createDataFrame(rows, "row_key string, event_time long, val int, seq long")
+    df = df.withColumn("ingest_time", F.timestamp_seconds(F.col("seq")))
+    got = {
+        (r["row_key"], int(r["grid_time"].replace(tzinfo=dt.timezone.utc).timestamp() * 1000) - h0): (r["val"], r["age_ms"])
+        for r in forward_fill(df, key="row_key", start=start, end=end).collect()
+    }
+    assert got == {
+        ("k", hour): (2, 0),
+        ("k", 2 * hour): (2, hour),
+        ("k", 3 * hour): (3, hour - 5),
+        ("j", 0): (9, 10 * hour),
+        ("j", hour): (9, 11 * hour),
+        ("j", 2 * hour): (9, 12 * hour),
+        ("j", 3 * hour): (9, 13 * hour),
+    }

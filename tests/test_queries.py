@@ -88,3 +88,28 @@ def test_distinct_keys_within_five_percent(spark, scale):
     m = exact.merge(got, on=["log", "day"], how="outer")
     assert len(m) == len(exact) == len(got)
     assert ((m["keys"] - m["n"]).abs() <= 0.05 * m["n"]).all()
+
+
+def test_hot_keys_tie_break_in_binary_order(spark, tmp_path):
+    import pandas as pd
+
+    from chronolog.sources.tables import LOG_SCHEMA
+
+    # Made-up keys: equal counts tie, and binary order puts "B" before "a".
+    keys = ["a"] * 3 + ["B"] * 3 + ["a "] * 3 + ["c"] * 5 + [None] * 6
+    pdf = pd.DataFrame(
+        {
+            "seq": range(len(keys)),
+            "log_partition": 0,
+            "log_offset": range(len(keys)),
+            "ingest_time": pd.Timestamp("2026-03-01", tz="UTC"),
+            "row_key": keys,
+            "event_time": 0,
+            "key1": "s",
+            "key2": "c",
+            "val": 1,
+        }
+    )
+    spark.createDataFrame(pdf, LOG_SCHEMA).write.parquet(str(tmp_path / "left_log.parquet"))
+    got = [(r["rank"], r["row_key"], r["records"], r["share"]) for r in lateness_queries.hot_key_report(spark, str(tmp_path)).collect()]
+    assert sorted(got) == [(1, "c", 5, 0.25), (2, "B", 3, 0.15), (3, "a", 3, 0.15), (4, "a ", 3, 0.15)]
