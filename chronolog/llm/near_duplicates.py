@@ -100,20 +100,23 @@ def _rare_pairs(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     Sets with similarity of at least p % share p % of either one, so any
     ``n - ceil(p n / 100) + 1`` shingles of a set of ``n`` hold a shared one; in one
-    common order, both sets' first so many do."""
+    common order, both sets' first so many do. From the first shared shingle on, enough
+    must be left of both sets for the overlap that they need, or the join drops the pair."""
     rows = apart.join(sets, "id").select("id", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     spread = rows.groupBy("shingle").agg(F.count("*").alias("spread"), F.min("root").alias("low"), F.max("root").alias("high"))
     ranked = rows.join(spread, "shingle").groupBy("id", "root", "n").agg(
         F.array_sort(F.collect_list(F.struct("spread", "shingle", (F.col("low") < F.col("high")).alias("mixed")))).alias("all")
     )
-    kept = F.expr(f"slice(all, 1, n - cast(ceil({percent} * n / 100) as int) + 1)")
-    first = ranked.select("id", "root", F.explode(F.filter(kept, lambda x: x["mixed"])).alias("x")).select(
-        "id", "root", F.col("x.shingle").alias("shingle")
+    first = (
+        ranked.select("id", "root", "n", F.posexplode(F.expr(f"slice(all, 1, n - cast(ceil({percent} * n / 100) as int) + 1)")).alias("place", "x"))
+        .where("x.mixed")
+        .select("id", "root", F.col("x.shingle").alias("shingle"), "n", (F.col("n") - F.col("place")).alias("rest"))
     )
-    other = first.toDF("other", "other_root", "shingle")
+    other = first.toDF("other", "other_root", "shingle", "other_n", "other_rest")
+    enough = F.expr(f"{100 + percent} * least(rest, other_rest) >= {percent} * (n + other_n)")
+    pair = (F.col("id") < F.col("other")) & (F.col("root") != F.col("other_root")) & enough
     return (
-        first.join(other, "shingle")
-        .where("id < other and root != other_root")
+        first.join(other, (first["shingle"] == other["shingle"]) & pair)
         .select(F.col("id").alias("a"), F.col("other").alias("b"))
         .distinct()
     )
