@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK = 1 << 18  # positions hashed at a time
-SLICE_BYTES = 4 << 20  # text handled at a time; one longer text stays whole
+SLICE_BYTES = 1 << 20  # text handled at a time; one longer text stays whole
 BASE = 0x9E3779B97F4A7C15 | 1
 MASK = (1 << 64) - 1
 

@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 
 from chronolog.llm.text_arrays import Words
 
-KEPT_WORDS = 1_000_000  # in memory per Python worker, some 25 MB; beyond that it starts anew
+KEPT_WORDS = 600_000  # in memory per Python worker, some 20 MB; beyond that it starts anew
+AT_A_TIME = 4096  # words encoded in one call; each takes about a kilobyte meanwhile
 PROBE = "Ab  c1.\nd's\t<e> "
 
 
@@ -55,9 +56,12 @@ class WordPieces:
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and how many each word has."""
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, int(counts.sum())), counts
+        parts, counts = [np.empty(0, np.uint32)], []
+        for i in range(0, len(words), AT_A_TIME):
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(words[i : i + AT_A_TIME], add_special_tokens=False)]
+            counts += map(len, found)
+            parts.append(np.fromiter((i for ids in found for i in ids), np.uint32))
+        return np.concatenate(parts), np.array(counts, np.int64)
 
     def texts(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and how many each text has."""
