@@ -84,8 +84,7 @@ def _limits(measured: DataFrame) -> DataFrame:
     levels = (
         each.select(F.lit(0).alias("level"), "*")
         .union(each.groupBy("lang").agg(*merge).select(F.lit(1), "lang", F.lit(None), *MEASURES))
-        .union(each.agg(*merge).select(F.lit(2), F.lit(None), F.lit(None), *MEASURES))
-        .where(F.col("word_length").isNotNull())
+        .union(each.groupBy(F.lit(2).alias("level")).agg(*merge).select("level", F.lit(None), F.lit(None), *MEASURES))
     )
     limits = []
     for m, (_, least) in MEASURES.items():
