@@ -8,6 +8,7 @@ written output read back as a batch DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chronolog.session import run_dir
 from chronolog.streaming import jobs
@@ -20,8 +21,9 @@ GRACE_MS = 3_600_000
 
 
 def _log(data_dir: str, name: str):
-    """The stream location of a table stored as ``<data_dir>/<name>.parquet``."""
-    return (data_dir.rstrip("/"), f"{name}.parquet")
+    """The stream location of the table ``<data_dir>/<name>.parquet``, which may be a
+    file or a folder of part files: as a pattern, the path stands for both."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +60,15 @@ def stream_join_latest_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revision_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw revisions of the live as-of join, in emitted order (batch, then left record)."""
+    """The raw revisions of the live as-of join, in the order of the arrivals that caused them."""
     rev = _live(spark, data_dir, "revision_stream", "asof").revisions()
-    return rev.orderBy("revision", "seq")
+    return rev.orderBy("emitted_at", "seq", "revision")
+
+
+def asof_answer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many revisions the live as-of join emits per left record until its answer settles."""
+    rev = _live(spark, data_dir, "asof_answer_churn", "asof").revisions()
+    return rev.groupBy("seq").agg(F.max("revision").alias("revisions"))
 
 
 def stream_join_latest_final(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +120,17 @@ STREAM_JOIN_LATEST_UPDATES_SQL = _KEPT_ANSWER + """
 SELECT kl.seq, kl.row_key, kl.event_time, kl.key2, kl.val, best.right_seq, best.right_event_time, best.right_val
 FROM kl JOIN best ON kl.seq = best.seq
 """
+ASOF_ANSWER_CHURN_SQL = _KEPT + """,
+met AS (SELECT kl.seq, r.event_time AS rt, r.ingest_time AS ri, r.seq AS rs,
+               CASE WHEN (r.ingest_time, r.seq) >= (kl.ingest_time, kl.seq) THEN r.ingest_time ELSE kl.ingest_time END AS came,
+               CASE WHEN (r.ingest_time, r.seq) >= (kl.ingest_time, kl.seq) THEN r.seq ELSE -1 END AS who
+        FROM kl JOIN kr r ON kl.row_key = r.row_key AND kl.key2 IS NOT DISTINCT FROM r.key2
+         AND r.event_time BETWEEN kl.event_time - 5000 AND kl.event_time),
+arrived AS (SELECT seq, came, who, max({'t': rt, 'i': ri, 's': rs}) AS found FROM met GROUP BY ALL),
+best AS (SELECT *, max(found) OVER (PARTITION BY seq ORDER BY came, who ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+         FROM arrived)
+SELECT seq, count(*) AS revisions FROM best WHERE before IS NULL OR found > before GROUP BY seq
+"""
 STREAM_JOIN_LATEST_FINAL_SQL = _KEPT_ANSWER + """
 SELECT kl.seq, kl.row_key, kl.event_time, kl.key2, kl.val, best.right_seq, best.right_event_time, best.right_val
 FROM kl LEFT JOIN best ON kl.seq = best.seq

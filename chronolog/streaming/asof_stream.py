@@ -3,12 +3,12 @@
 Both logs are read as streams and unioned; every micro-batch is handled by
 ``LiveJoin.process`` with the distributed batch operators:
 
-1. the grace gate labels each record kept, dropped or set aside using its
-   partition's stream time (:mod:`chronolog.streaming.gate`);
-2. kept left records are joined as-of to the right buffer plus the batch's
-   kept right records (their first answer);
-3. buffered left records are revised when a new right record of their key and
-   channel lands in their lookback and is newer than their answer;
+1. records wait until both logs have been read past their arrival, then the grace
+   gate labels each kept, dropped or set aside using its partition's stream time
+   (:mod:`chronolog.streaming.gate`);
+2. new left records meet the buffered and new right records of their key and channel
+   within the lookback, and buffered left records the new right ones;
+3. in arrival order, each of these that is newer than the answer so far is a revision;
 4. left records that no later record can change (time behind the stream time
    by more than the grace) leave the buffer and are emitted as final; right
    records older than the stream time minus grace and lookback are evicted.
@@ -26,11 +26,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chronolog.operators.asof import asof_join
 from chronolog.operators.interval import interval_join
 from chronolog.sources.tables import LOG_SCHEMA
 from chronolog.streaming.gate import KEPT, TIMES_SCHEMA, advance_times, gate_records
@@ -56,8 +55,10 @@ LEFT_STATE = T.StructType(
         T.StructField("key1", T.StringType()),
         T.StructField("ingest_time", T.TimestampType()),
         T.StructField("ans", ANSWER_TYPE),
+        T.StructField("revisions", T.LongType()),
     ]
 )
+LEFT_FIELDS = [f for f in LEFT_STATE.fieldNames() if f not in ("ans", "revisions")]
 RIGHT_STATE = T.StructType(
     [
         T.StructField("log_partition", T.IntegerType()),
@@ -82,7 +83,17 @@ ANSWER_ROW = T.StructType(
         T.StructField("right_val", T.IntegerType()),
     ]
 )
-REVISION_ROW = T.StructType(list(ANSWER_ROW.fields) + [T.StructField("revision", T.LongType())])
+REVISION_ROW = T.StructType(
+    [*ANSWER_ROW.fields, T.StructField("revision", T.LongType()), T.StructField("emitted_at", T.TimestampType())]
+)
+HELD_ROW = T.StructType([T.StructField("log", T.StringType()), *LOG_SCHEMA.fields])
+READ_TO = T.StructType(
+    [
+        T.StructField("log", T.StringType()),
+        T.StructField("log_partition", T.IntegerType()),
+        T.StructField("read_to", T.TimestampType()),
+    ]
+)
 PAIR_ROW = T.StructType([T.StructField("left_seq", T.LongType()), T.StructField("right_seq", T.LongType())])
 COUNT_ROW = T.StructType(
     [
@@ -120,7 +131,7 @@ def _answer_struct(prefix: str = "") -> F.Column:
     return F.struct(*[F.col(f"{prefix}{f.name}").alias(f.name) for f in ANSWER_TYPE.fields])
 
 
-def _answer_row(df: DataFrame) -> DataFrame:
+def _answer_row(df: DataFrame, *more: str) -> DataFrame:
     return df.select(
         "seq",
         "row_key",
@@ -130,6 +141,7 @@ def _answer_row(df: DataFrame) -> DataFrame:
         F.col("ans.seq").alias("right_seq"),
         F.col("ans.event_time").alias("right_event_time"),
         F.col("ans.val").alias("right_val"),
+        *more,
     )
 
 
@@ -139,11 +151,38 @@ class LiveJoin:
     def __init__(self, spark: SparkSession, root: str, cfg: LiveJoinConfig = LiveJoinConfig()):
         self.spark, self.root, self.cfg = spark, root.rstrip("/"), cfg
         self.state = BatchState(spark, f"{self.root}/state")
-        self.last_batch = last_batch(spark, self.root)
+        self.last_batch = self.last_state = last_batch(spark, self.root)
         self._fresh = False
 
     # -- one micro-batch -------------------------------------------------
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def _in_turn(self, batch: DataFrame, batch_id: int, ending: bool) -> DataFrame:
+        """The records whose turn has come: those that arrived before the point up to
+        which both logs have been read in their partition. The others are held, so
+        files of uneven size or number change nothing."""
+        st = self.state
+        batch = batch.select(*HELD_ROW.fieldNames()).unionByName(st.read("held", batch_id, HELD_ROW)).persist()
+        new = batch.groupBy("log", "log_partition").agg(F.max("ingest_time").alias("read_to"))
+        both = st.read("read_to", batch_id, READ_TO).unionByName(new).groupBy("log", "log_partition")
+        st.write(both.agg(F.max("read_to").alias("read_to")), "read_to", batch_id)
+        reached = st.latest("read_to", batch_id, READ_TO).groupBy("log_partition").agg(
+            F.when(F.count("*") == 2, F.min("read_to")).alias("_reached")
+        )
+        # One row per log partition.
+        timed = batch.join(F.broadcast(reached), "log_partition", "left")
+        ready = F.lit(ending) | F.coalesce(F.col("ingest_time") < F.col("_reached"), F.lit(False))
+        st.write(timed.filter(~ready).select(*HELD_ROW.fieldNames()), "held", batch_id)
+        self._read = batch
+        return timed.filter(ready).drop("_reached")
+
+    def finish(self) -> None:
+        """Take in the records still held once the input has ended. If the job goes on
+        later, its next batch has the same id and replaces what this step wrote."""
+        last = self.last_batch
+        if last >= 0:
+            self.process(self.spark.createDataFrame([], HELD_ROW), last + 1, ending=True)
+            self.last_batch = last
+
+    def process(self, batch: DataFrame, batch_id: int, ending: bool = False) -> None:
         cfg, st = self.cfg, self.state
         times = st.read("times", batch_id, TIMES_SCHEMA)
         open_left = st.read("left", batch_id, LEFT_STATE)
@@ -151,7 +190,7 @@ class LiveJoin:
 
         # The first batch starts from empty buffers: nothing to narrow or revise.
         self._fresh = batch_id == 0
-        batch = batch.persist()
+        batch = self._in_turn(batch, batch_id, ending)
         gated = gate_records(batch, times, cfg.grace_ms).persist()
         try:
             write_output(
@@ -163,9 +202,7 @@ class LiveJoin:
             new_times = advance_times(times, kept)
             if cfg.mode == "interval":
                 self._pairs(open_left, right_buf, new_left, new_right, batch_id)
-                fresh_left = new_left.select(*[c for c in LEFT_STATE.fieldNames() if c != "ans"]).withColumn(
-                    "ans", F.lit(None).cast(ANSWER_TYPE)
-                )
+                fresh_left = self._unanswered(new_left)
                 open_next = (fresh_left if self._fresh else open_left.unionByName(fresh_left)).withColumn(
                     "_emit", F.lit(False)
                 )
@@ -174,64 +211,76 @@ class LiveJoin:
             rights = new_right if self._fresh else right_buf.unionByName(new_right)
             self._evict(open_next, rights, new_times, batch_id)
             st.write(new_times, "times", batch_id)
-            write_progress(self.spark, self.root, batch_id)
-            self.last_batch = batch_id
+            self.last_state = batch_id
+            if not ending:
+                write_progress(self.spark, self.root, batch_id)
+                self.last_batch = batch_id
+                st.forget_before(batch_id)
         finally:
             gated.unpersist()
-            batch.unpersist()
+            self._read.unpersist()
+
+    def _unanswered(self, new_left: DataFrame) -> DataFrame:
+        return new_left.select(
+            *LEFT_FIELDS, F.lit(None).cast(ANSWER_TYPE).alias("ans"), F.lit(0).cast("long").alias("revisions")
+        )
 
     def _answers(self, open_left, right_buf, new_left, new_right, batch_id) -> DataFrame:
-        """Open left records with their answers after this batch; ``_emit``
-        marks a first answer or a revised one."""
-        cfg = self.cfg
-        # Only buffered right records of keys with new left records can answer
-        # them; the semi-join keeps the buffer out of the shuffle.
+        """Open left records with their answers after this batch; ``_emit`` marks a
+        first or changed answer. Writes every revision on the way.
+
+        Records are taken in arrival order within the batch too: each arrival that
+        gives a left record a newer answer than all before is a revision, so the way
+        the input is cut into batches doesn't show."""
+        fresh = self._unanswered(new_left)
         if self._fresh:
-            candidates = new_right
+            lefts = fresh
+            met = self._candidates(fresh, new_right)
         else:
-            candidates = with_keys_of(right_buf, new_left, ["row_key", "key2"]).unionByName(new_right)
-        candidates = candidates.filter(F.col("row_key").isNotNull())
-        first = asof_join(
-            new_left.select(*[c for c in LEFT_STATE.fieldNames() if c != "ans"]),
-            candidates,
-            on=["row_key"],
-            match=["key2"],
-            left_time="event_time",
-            right_time="event_time",
-            right_columns={f"_a_{f}": f for f in ANSWER_TYPE.fieldNames()},
-            right_order=["ingest_time", "seq"],
-            lookback_ms=cfg.lookback_ms,
-            how="left",
+            # Only buffered records whose key is in the batch can be touched by it.
+            lefts = open_left.unionByName(fresh)
+            near_right = with_keys_of(right_buf, new_left, ["row_key", "key2"]).unionByName(new_right)
+            touched = with_keys_of(open_left, new_right, ["row_key", "key2"])
+            met = self._candidates(fresh, near_right).unionByName(self._candidates(touched, new_right))
+        arrivals = met.groupBy("left.seq", "at").agg(F.first("left").alias("left"), F.max("found").alias("found"))
+        in_order = Window.partitionBy("seq").orderBy("at")
+        best = F.greatest(F.col("left.ans"), F.max("found").over(in_order))
+        steps = arrivals.withColumn("ans", best).withColumn(
+            "before", F.coalesce(F.lag("ans").over(in_order), F.col("left.ans"))
         )
-        first = first.withColumn(
-            "ans", F.when(F.col("_a_seq").isNotNull(), _answer_struct("_a_"))
-        ).select(*LEFT_STATE.fieldNames())
-        first = first.withColumn("_emit", F.col("ans").isNotNull())
-        if self._fresh:
-            return first
-
-        # Buffered left records: a new right record in the lookback may be newer.
-        r = new_right.select(
-            "row_key", "key2", *[F.col(c).alias(f"_r_{c}") for c in new_right.columns if c not in ("row_key", "key2")]
+        changed = steps.filter(F.col("before").isNull() | (F.col("ans") > F.col("before"))).withColumn(
+            "revision", F.col("left.revisions") + F.row_number().over(in_order)
         )
-        hits = interval_join(
-            with_keys_of(open_left, new_right, ["row_key", "key2"]).select("seq", "row_key", "key2", "event_time"),
+        kept = [F.col(f"left.{c}").alias(c) for c in ("row_key", "event_time", "key2", "val")]
+        rows = changed.select("seq", *kept, "ans", "revision", F.col("at.time").alias("emitted_at"))
+        write_output(_answer_row(rows, "revision", "emitted_at"), self.root, "revisions", batch_id)
+        last = changed.groupBy(F.col("seq").alias("_seq")).agg(F.max(F.struct("revision", "ans")).alias("_last"))
+        return lefts.join(last, F.col("seq") == F.col("_seq"), "left").select(
+            *LEFT_FIELDS,
+            F.coalesce("_last.ans", "ans").alias("ans"),
+            F.coalesce("_last.revision", "revisions").alias("revisions"),
+            F.col("_last").isNotNull().alias("_emit"),
+        )
+
+    def _candidates(self, lefts: DataFrame, rights: DataFrame) -> DataFrame:
+        """``left``, ``found`` (a right record that may answer it) and ``at``, the later
+        of their arrivals."""
+        r = rights.select("row_key", "key2", *[F.col(c).alias(f"_r_{c}") for c in ANSWER_TYPE.fieldNames()])
+        met = interval_join(
+            lefts.select("row_key", "key2", "event_time", F.struct(*LEFT_STATE.fieldNames()).alias("left")),
             r,
             on=["row_key"],
             match=["key2"],
             left_time="event_time",
             right_time="_r_event_time",
-            before_ms=cfg.lookback_ms,
+            before_ms=self.cfg.lookback_ms,
             after_ms=0,
         )
-        best_new = hits.groupBy(F.col("seq").alias("_hit_seq")).agg(F.max(_answer_struct("_r_")).alias("_best"))
-        revised_all = open_left.join(best_new, open_left["seq"] == best_new["_hit_seq"], "left")
-        better = F.col("_best").isNotNull() & (F.col("ans").isNull() | (F.col("_best") > F.col("ans")))
-        revised_all = revised_all.withColumn("_changed", better).withColumn(
-            "ans", F.when(better, F.col("_best")).otherwise(F.col("ans"))
+        arrival = lambda time, seq, log: F.struct(time.alias("time"), seq.alias("seq"), F.lit(log).alias("log"))
+        at = F.greatest(
+            arrival(F.col("left.ingest_time"), F.col("left.seq"), 0), arrival(F.col("_r_ingest_time"), F.col("_r_seq"), 1)
         )
-        revised = revised_all.select(*LEFT_STATE.fieldNames(), F.col("_changed").alias("_emit"))
-        return revised.unionByName(first)
+        return met.select("left", _answer_struct("_r_").alias("found"), at.alias("at"))
 
     def _pairs(self, open_left, right_buf, new_left, new_right, batch_id) -> None:
         cfg = self.cfg
@@ -262,8 +311,6 @@ class LiveJoin:
         lefts = lefts.withColumn("_done", done).persist()
         try:
             if cfg.mode != "interval":
-                revisions = _answer_row(lefts.filter("_emit")).withColumn("revision", F.lit(batch_id).cast("long"))
-                write_output(revisions, self.root, "revisions", batch_id)
                 write_output(_answer_row(lefts.filter("_done")), self.root, "final", batch_id)
                 self.on_answers(lefts, new_times, batch_id)
             st.write(lefts.filter(~F.col("_done")).select(*LEFT_STATE.fieldNames()), "left", batch_id)
@@ -293,8 +340,8 @@ class LiveJoin:
         """Left records emitted once their answer could no longer change; with
         ``drain`` the records still buffered when the input ended are added."""
         out = read_output(self.spark, self.root, "final", ANSWER_ROW).drop("batch_id")
-        if drain and self.last_batch >= 0:
-            rest = self.state.latest("left", self.last_batch, LEFT_STATE)
+        if drain and self.last_state >= 0:
+            rest = self.state.latest("left", self.last_state, LEFT_STATE)
             out = out.unionByName(_answer_row(rest))
         return out
 
@@ -334,5 +381,5 @@ def run_live_join(
         .start()
     )
     q.awaitTermination()
-    job.last_batch = last_batch(spark, root)
+    job.finish()
     return job

@@ -57,7 +57,7 @@ def with_stream_time(
     scanned = prefix_scan(
         ok.unionByName(seeds, allowMissingColumns=True),
         partition_by=["log_partition"],
-        order_by=["ingest_time", "seq"],
+        order_by=["ingest_time", "seq", *(["log"] if "log" in records.columns else [])],
         value=F.col("event_time"),
         op="max",
         output="stream_time",

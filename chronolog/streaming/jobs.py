@@ -156,17 +156,15 @@ REOPENED_ROW = T.StructType(
 )
 
 
-def reopen_changelog(spark: SparkSession, path: Location, root: str, dedupe_within: str = "2 days") -> DataFrame:
+def reopen_changelog(spark: SparkSession, path: Location, root: str) -> DataFrame:
     """Re-open a table changelog as a stream timed by each update's own event time.
 
-    Exported repeats (same partition and offset) are dropped with a watermark
-    on the append time, so the dedupe state only spans ``dedupe_within``;
-    tombstones are left out. Returns the stream's output read back.
+    Exported repeats (same partition and offset) are dropped however far apart they
+    arrive, so the state holds the position of every update read. Tombstones are
+    left out. Returns the stream's output read back.
     """
     updates = open_log_stream(spark, path, UPDATES_SCHEMA)
-    deduped = updates.withWatermark("ingest_time", dedupe_within).dropDuplicatesWithinWatermark(
-        ["log_partition", "log_offset"]
-    )
+    deduped = updates.dropDuplicates(["log_partition", "log_offset"])
     live = deduped.filter(F.col("payload").isNotNull()).select(
         "row_key",
         "log_partition",

@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chronolog.session import remove_folder
+
 
 class BatchState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.written: set[tuple[str, int]] = set()
 
     def path(self, name: str, batch_id: int) -> str:
         return f"{self.root}/{name}/v={batch_id}"
@@ -32,6 +35,14 @@ class BatchState:
 
     def write(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.path(name, batch_id))
+        self.written.add((name, batch_id))
+
+    def forget_before(self, batch_id: int) -> None:
+        """Delete the versions written here that no retry of ``batch_id`` or a later
+        batch can read."""
+        for name, version in sorted(v for v in self.written if v[1] < batch_id - 1):
+            remove_folder(self.spark, self.path(name, version))
+            self.written.discard((name, version))
 
     def latest(self, name: str, last_batch_id: int, schema: T.StructType) -> DataFrame:
         """The version written by batch ``last_batch_id``."""

@@ -1,6 +1,6 @@
 """Live jobs fed a few arrival days per micro-batch must equal their batch definitions.
 
-The test splits each log into files of four UTC days of arrival (files written
+The test splits each log into files of eight UTC days of arrival (files written
 in day order, so a file stream picks them up in arrival order) and runs the
 live jobs with one file per trigger. A second run stops half-way and restarts
 from the checkpoint after the remaining files land.
@@ -22,7 +22,7 @@ from chronolog.streaming.window_stream import WindowConfig, run_window_count
 from compare import assert_same
 
 
-DAYS_PER_FILE = 4
+DAYS_PER_FILE = 8
 # Modification times of the feed files: one minute apart, in arrival order,
 # since a file stream picks up new files in modification-time order.
 MTIME_BASE = 1_700_000_000
@@ -131,3 +131,56 @@ def test_live_application_table_and_reset(spark, feed, sf001):
     fresh = start_app(spark, f"{root}/left_log", f"{root}/right_log", out, reset=True)
     assert fresh.root != app.root
     assert_same(fresh.table().select(*TABLE_COLUMNS), sf001, LIVE_APP_TABLE_SQL)
+
+
+def test_folder_tables_and_uneven_files(spark, feed, sf001):
+    """A table may be a folder of part files, and one log may come in more files
+    than the other: the results stay the same."""
+    root = tempfile.mkdtemp(prefix="chronolog-folder-")
+    pieces, _ = feed
+    os.makedirs(f"{root}/right_log.parquet")
+    os.makedirs(f"{root}/left_log.parquet")
+    for i, name in enumerate(sorted(os.listdir(f"{pieces}/left_log"))):
+        _write_in_order(pq.read_table(f"{pieces}/left_log/{name}"), f"{root}/left_log.parquet/part-{i:04d}.parquet", i)
+    _write_in_order(pq.read_table(f"{sf001}/right_log.parquet"), f"{root}/right_log.parquet/part-0.parquet", 0)
+    assert_same(sq.stream_copy(spark, root), sf001, sq.STREAM_COPY_SQL)
+    assert_same(sq.stream_source(spark, root), sf001, sq.STREAM_SOURCE_SQL)
+    job = run_live_join(
+        spark, sq._log(root, "left_log"), sq._log(root, "right_log"), tempfile.mkdtemp(), LiveJoinConfig(), max_files_per_trigger=1
+    )
+    assert job.last_batch > 0
+    assert_same(job.latest_answers(), sf001, sq.STREAM_JOIN_LATEST_UPDATES_SQL)
+    assert_same(job.finals(), sf001, sq.STREAM_JOIN_LATEST_FINAL_SQL)
+    assert_same(job.revisions().groupBy("seq").agg({"revision": "max"}).toDF("seq", "revisions"), sf001, sq.ASOF_ANSWER_CHURN_SQL)
+
+
+def test_late_right_record_revises_six_left_records(spark):
+    """Left records each second from 1 s to 14 s; a right record of 7 s that arrives last
+    revises those of 7 s to 12 s, and one of 6.5 s after it none, however the input is cut."""
+    from chronolog.sources.tables import LOG_SCHEMA
+    from datetime import datetime, timedelta
+
+    start = datetime(2026, 3, 1)
+    row = lambda seq, time, at, val: (seq, 0, seq, start + timedelta(seconds=at), "k", time, None, "c", val)
+    lefts = [row(i, 1000 * i, i, i) for i in range(1, 15)]
+    rights = [row(100, 2000, 2, 1), row(101, 7000, 20, 2), row(102, 6500, 21, 3)]
+    for cuts in (1, 3):
+        root = tempfile.mkdtemp(prefix="chronolog-late-")
+        for name, rows in (("left", lefts), ("right", rights)):
+            for i in range(cuts):
+                part = rows[i * len(rows) // cuts : (i + 1) * len(rows) // cuts]
+                spark.createDataFrame(part, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{name}")
+        job = run_live_join(spark, f"{root}/left", f"{root}/right", f"{root}/out", LiveJoinConfig(), max_files_per_trigger=1)
+        found = {(r["seq"], r["right_seq"], r["revision"]) for r in job.revisions().collect()}
+        first = {(i, 100, 1) for i in range(2, 8)}
+        assert found == first | {(i, 101, 2 if i < 8 else 1) for i in range(7, 13)}
+
+
+def test_reopened_changelog_keeps_updates_that_land_late(spark, sf001):
+    root = tempfile.mkdtemp(prefix="chronolog-updates-")
+    table = pq.read_table(f"{sf001}/table_updates.parquet").sort_by([("ingest_time", "descending")])
+    half = table.num_rows // 2
+    os.makedirs(f"{root}/table_updates.parquet")
+    _write_in_order(table.slice(0, half), f"{root}/table_updates.parquet/a.parquet", 0)
+    _write_in_order(table.slice(half), f"{root}/table_updates.parquet/b.parquet", 1)
+    assert_same(sq.result_as_stream(spark, root), sf001, sq.RESULT_AS_STREAM_SQL)
