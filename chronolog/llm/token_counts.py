@@ -8,6 +8,7 @@ pieces on the spot; the rest are joined to the documents' frequencies by hash.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +78,15 @@ def _sums(common):
     return run
 
 
+def _frequent(pieces: DataFrame, most: int) -> DataFrame:
+    """The pre-tokens above some frequency, at most ``most`` of them. A count for each
+    class of frequencies (some hundreds) gives the limit, so nothing is sorted."""
+    level = F.floor(8 * F.log2("n"))
+    sizes = pieces.groupBy(level.alias("level")).agg(F.count("*").alias("size")).orderBy(F.desc("level")).collect()
+    levels = [x["level"] for x, total in zip(sizes, accumulate(x["size"] for x in sizes)) if total <= most]
+    return pieces.where(level >= min(levels)) if levels else pieces.limit(0)
+
+
 def token_counts(docs: DataFrame, tokenizer: str | None = None, common: int = COMMON) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` for each row of
     ``docs (doc_id, text)``. ``tokenizer`` is the path of a tokenizers file.
@@ -90,7 +100,7 @@ def token_counts(docs: DataFrame, tokenizer: str | None = None, common: int = CO
     words = docs.select("text").mapInArrow(_pretokens, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     pieces = steps.write(words.mapInArrow(_pieces(shared), "hash long, pieces long, n long"), "pieces")
 
-    top = pieces.orderBy(F.desc("n"), "hash").limit(common).select("hash", "pieces").toArrow()
+    top = _frequent(pieces, common).select("hash", "pieces").toArrow()
     known, count = top["hash"].to_numpy().view(np.uint64), top["pieces"].to_numpy()
     order = np.argsort(known)
     known = np.append(known[order], np.uint64((1 << 64) - 1))  # never empty
