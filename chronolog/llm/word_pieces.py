@@ -68,7 +68,7 @@ class WordPieces:
         if len(self.known) > KEPT_WORDS:
             self._forget()
         distinct, example, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-        new = ~np.isin(distinct, self.known)
+        new = np.searchsorted(self.known, distinct, "right") == np.searchsorted(self.known, distinct)
         if new.any():
             ids, counts = self.encode(words.strings(example[new]).to_pylist())
             slots = np.arange(len(counts)) + len(self.first) - 1
