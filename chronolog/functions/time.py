@@ -14,8 +14,9 @@ def _c(c: Column | str) -> Column:
 
 
 def floor_div(c: Column | str, n: int) -> Column:
-    """Integer floor of ``c / n`` for a long column."""
-    return F.floor(_c(c) / F.lit(n)).cast("long")
+    """Integer floor of ``c / n`` for a long column, exact over its whole range."""
+    c = _c(c)
+    return F.call_function("div", c, F.lit(n)) - F.when(c % F.lit(n) < 0, F.lit(1)).otherwise(F.lit(0))
 
 
 def floor_to(c: Column | str, n: int) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chronolog.functions.keys import composite_key, group_row_key
+from chronolog.functions.time import floor_div
 from chronolog.operators.asof import asof_join
 from chronolog.operators.interval import interval_join
 from chronolog.operators.scan import prefix_scan
@@ -256,3 +257,11 @@ def test_forward_fill_grid_edges(spark):
         ("j", 2 * hour): (9, 12 * hour),
         ("j", 3 * hour): (9, 13 * hour),
     }
+
+
+def test_floor_div_is_exact_for_any_long(spark):
+    values = [-(2**62) - 1, -1001, -1000, -1, 0, 999, 1000, 2**53 + 1, 9_007_199_254_740_999_999, 2**63 - 1, None]
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    for n in (1, 3, 1000):
+        got = [tuple(r) for r in df.select("v", floor_div("v", n)).collect()]
+        assert got == [(v, None if v is None else v // n) for v in values]
