@@ -6,8 +6,7 @@ window with an unbounded-preceding frame. Partitioned by the key alone, one hot
 key puts all of its rows into one task. ``prefix_scan`` instead cuts the order
 into blocks (for example one minute of arrival time):
 
-1. every (key, block) is summarised by a partial aggregate of the rows that
-   carry a value;
+1. every (key, block) is summarised by one aggregate;
 2. a window over the summaries, partitioned by key and ordered by block, gives
    each block the aggregate of all earlier blocks (the *carry*); the summary
    table has one row per non-empty (key, block), bounded by the time span and
@@ -72,31 +71,21 @@ def prefix_scan(
     order = [F.col(o) if isinstance(o, str) else o for o in order_by]
     rows = df.withColumn(_BLK, block).withColumn(_VAL, value)
 
-    # 1. One summary per (key, block) from the rows that carry a value; partial
-    #    aggregation before the shuffle. Rows without a value (left rows of an
-    #    as-of join, say) only mark that their block exists.
+    # 1. One summary per (key, block), with partial aggregation before the shuffle.
+    #    Rows without a value (left rows of an as-of join, say) add nothing to it.
     if op == "last":
-        summary_agg = F.max_by(F.col(_VAL), F.struct(*order))
+        summary = F.max_by(F.col(_VAL), F.when(F.col(_VAL).isNotNull(), F.struct(*order)))
     elif op == "sum":
-        summary_agg = F.sum(_VAL)
+        summary = F.sum(_VAL)
     elif op == "max":
-        summary_agg = F.max(_VAL)
+        summary = F.max(_VAL)
     else:
-        summary_agg = F.min(_VAL)
-    valued = rows.filter(F.col(_VAL).isNotNull()).groupBy(*keys, _BLK).agg(summary_agg.alias(_VAL))
-    present = rows.select(*keys, _BLK).distinct().withColumn(_VAL, F.lit(None).cast(valued.schema[_VAL].dataType))
-
-    # 2. The carry of each block: the aggregate of all earlier blocks. A block's
-    #    presence row sorts before its own summary, so its frame holds exactly
-    #    the summaries of earlier blocks.
-    earlier = Window.partitionBy(*keys).orderBy(_BLK, _KIND).rowsBetween(Window.unboundedPreceding, -1)
-    steps = present.withColumn(_KIND, F.lit(0)).unionByName(valued.withColumn(_KIND, F.lit(1)))
-    carry = (
-        steps.withColumn("_scan_carry", _window_fn(op, _VAL).over(earlier))
-        .filter(F.col(_KIND) == 0)
-        .select(*keys, _BLK, F.col("_scan_carry").alias(_VAL))
-        .withColumn(_KIND, F.lit(0))
-    )
+        summary = F.min(_VAL)
+    blocks = rows.groupBy(*keys, _BLK).agg(summary.alias(_VAL))
+
+    # 2. The carry of each block: the aggregate of all earlier blocks.
+    earlier = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = blocks.withColumn(_VAL, _window_fn(op, _VAL).over(earlier)).withColumn(_KIND, F.lit(0))
 
     # 3. The carry row leads its block; finish the scan inside the block.
     end = Window.currentRow if include_current else -1

@@ -113,12 +113,17 @@ def tombstone_records(tombstones: DataFrame, updates: DataFrame) -> DataFrame:
 def changelog_tombstones(spark: SparkSession, data_dir: str, append_to: str | None = None) -> DataFrame:
     """Live keys too old to keep, as the tombstones that would delete them.
 
-    The tombstone records are appended to the changelog folder ``append_to``
-    (a new folder under the shared folder by default).
+    The tombstone records are appended to the changelog folder ``append_to``; by
+    default that is a copy of the changelog in a new folder under the shared folder.
     """
     updates = tables.table_updates(spark, data_dir)
-    tomb = retire_old_keys(updates)
-    append_to = append_to or f"{run_dir(spark, 'changelog_tombstones')}/changelog"
+    out_dir = run_dir(spark, "changelog_tombstones")
+    # Listed first: once they are appended, the keys are no longer live.
+    retire_old_keys(updates).write.parquet(f"{out_dir}/retired")
+    tomb = spark.read.parquet(f"{out_dir}/retired")
+    if append_to is None:
+        append_to = f"{out_dir}/table_updates.parquet"
+        updates.write.parquet(append_to)
     tombstone_records(tomb, updates).write.mode("append").parquet(append_to)
     return tomb
 
@@ -244,15 +249,19 @@ def updates_with_time(updates: DataFrame) -> DataFrame:
 
 def log_end_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """End offset and record count of each partition of the three logs."""
-    cols = ["log_partition", "log_offset"]
-    logs = (
-        tables.left_log(spark, data_dir).select(F.lit("left").alias("log"), *cols)
-        .unionByName(tables.right_log(spark, data_dir).select(F.lit("right").alias("log"), *cols))
-        .unionByName(tables.table_updates(spark, data_dir).select(F.lit("updates").alias("log"), *cols))
-    )
-    return logs.groupBy("log", "log_partition").agg(
-        (F.max("log_offset") + 1).alias("end_offset"), F.count_distinct("log_offset").alias("records")
-    )
+    # Only exported updates may repeat an offset.
+    logs = [
+        ("left", tables.left_log(spark, data_dir), F.count("log_offset")),
+        ("right", tables.right_log(spark, data_dir), F.count("log_offset")),
+        ("updates", tables.table_updates(spark, data_dir), F.count_distinct("log_offset")),
+    ]
+    parts = [
+        df.groupBy(F.lit(name).alias("log"), "log_partition").agg(
+            (F.max("log_offset") + 1).alias("end_offset"), records.alias("records")
+        )
+        for name, df, records in logs
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 _DEDUPED = "(SELECT DISTINCT * FROM table_updates)"

@@ -15,6 +15,8 @@ from chronolog.functions.time import event_ts, floor_to
 from chronolog.session import run_dir, save_table
 from chronolog.sources import tables
 
+# A resent record repeats these.
+RESENT_FIELDS = ["row_key", "event_time", "key1", "key2", "val"]
 
 
 def _keyed(df: DataFrame, need_time: bool = True) -> DataFrame:
@@ -82,26 +84,27 @@ def materialize_table(spark: SparkSession, data_dir: str, table_name: str = "lat
 
 
 def dedupe_log(df: DataFrame, log: str) -> DataFrame:
-    """Collapse producer resends: equal key, time and values (null-safe), first arrival kept."""
-    fields = ["row_key", "event_time", "key1", "key2", "val"]
-    g = df.groupBy(*fields).agg(first_by_arrival("seq").alias("seq"), F.count(F.lit(1)).alias("copies"))
-    return g.select(F.lit(log).alias("log"), "seq", *fields, "copies")
+    """Collapse producer resends: equal key, time and values (null-safe). The first
+    arrival is kept with all its columns, so the result is a log again."""
+    position = F.struct("seq", "log_partition", "log_offset", "ingest_time")
+    g = df.groupBy(*RESENT_FIELDS).agg(first_by_arrival(position).alias("r"), F.count(F.lit(1)).alias("copies"))
+    return g.select(F.lit(log).alias("log"), "r.*", *RESENT_FIELDS, "copies")
 
 
 def dedupe_resent_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both logs without producer resends, each record's first arrival kept.
 
     The deduplicated records are written as one table per log
-    (``<out_dir>/left_log``, ``<out_dir>/right_log``; a new folder under the
-    shared folder by default) and read back.
+    (``<out_dir>/left_log.parquet`` and ``right_log.parquet``; a new folder under
+    the shared folder by default), so other jobs can take ``out_dir`` as their input.
     """
     out_dir = out_dir or run_dir(spark, "dedupe_resent_records")
     for log in ("left", "right"):
         dedupe_log(tables.read_table(spark, data_dir, f"{log}_log"), log).write.mode("overwrite").parquet(
-            f"{out_dir}/{log}_log"
+            f"{out_dir}/{log}_log.parquet"
         )
-    parts = [spark.read.parquet(f"{out_dir}/{log}_log") for log in ("left", "right")]
-    return parts[0].unionByName(parts[1])
+    parts = [spark.read.parquet(f"{out_dir}/{log}_log.parquet") for log in ("left", "right")]
+    return parts[0].unionByName(parts[1]).select("log", "seq", *RESENT_FIELDS, "copies")
 
 
 _NEWEST_RIGHT = "row_number() OVER (PARTITION BY row_key, key2 ORDER BY event_time DESC, ingest_time DESC, seq DESC)"

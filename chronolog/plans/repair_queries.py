@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chronolog.functions.time import utc_hour_of_ts
+from chronolog.functions.time import MS_PER_DAY, floor_div, utc_hour_of_ts
 from chronolog.operators.asof import asof_join
 from chronolog.operators.interval import interval_join
 from chronolog.plans.common import left_timed, right_timed
@@ -24,6 +24,9 @@ BACKFILL_LOOKBACK_MS = 1_000
 REPAIR_LOOKBACK_MS = 5_000
 REVISION_LOOKBACK_MS = 5_000
 
+# Day folders of the stored as-of result and right history.
+DAY_PARTS = 366
+
 # Source rank of a right record: the log first, a patch after it when both
 # were appended at the same instant.
 FROM_LOG, FROM_PATCH = 0, 1
@@ -87,58 +90,98 @@ def candidates(left: DataFrame, history: DataFrame, lookback_ms: int) -> DataFra
     )
 
 
-def backfill_changes(left: DataFrame, history: DataFrame, lookback_ms: int = BACKFILL_LOOKBACK_MS) -> DataFrame:
-    """Left records whose answer changes once the patches join the history.
-
-    Old answers use the log alone, new ones the log plus every patch; only
-    left records a patch can reach are recomputed.
-    """
-    patches = history.filter(F.col("src") == FROM_PATCH)
-    touched = reachable_left(left.select("seq", "row_key", "key2", "event_time"), patches, lookback_ms)
-    c = candidates(touched, history, lookback_ms)
-    g = c.groupBy("seq").agg(
-        F.max(F.when(F.col("r_src") == FROM_LOG, _newest("r_"))).alias("old"),
-        F.max(_newest("r_")).alias("new"),
-    )
-    changed = ~(F.col("old.event_time").eqNullSafe(F.col("new.event_time")) & F.col("old.val").eqNullSafe(F.col("new.val")))
-    return g.filter(changed).select(
-        "seq",
-        F.col("old.event_time").alias("old_right_event_time"),
-        F.col("old.val").alias("old_right_val"),
-        F.col("new.event_time").alias("new_right_event_time"),
-        F.col("new.val").alias("new_right_val"),
+def corrected_answers(left: DataFrame, history: DataFrame, patches: DataFrame, lookback_ms: int) -> DataFrame:
+    """Left records that take another right record once ``patches`` join ``history``:
+    every column of ``left`` with the ``old`` and ``new`` answer. Only left records a
+    patch can reach are recomputed."""
+    touched = reachable_left(left, patches, lookback_ms)
+    both = history.withColumn("late", F.lit(False)).unionByName(patches.withColumn("late", F.lit(True)))
+    found = candidates(touched.select("seq", "row_key", "key2", "event_time"), both, lookback_ms).groupBy("seq").agg(
+        F.max(F.when(~F.col("r_late"), _newest("r_"))).alias("old"), F.max(_newest("r_")).alias("new")
     )
+    return touched.join(found.filter(~F.col("old").eqNullSafe(F.col("new"))), "seq")
 
 
-def backfill_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every left record whose as-of answer changes when the corrections are applied.
+def _day_part(ms: Column) -> Column:
+    """The folder a time belongs to: its UTC day, counted modulo ``DAY_PARTS``, which
+    bounds the number of folders whatever times the records carry."""
+    return F.pmod(floor_div(ms, MS_PER_DAY), F.lit(DAY_PARTS)).cast("int")
 
-    Under ``out_dir`` (a new folder under the shared folder by default) the
-    patches are appended to the right history (``right_history``), the changed
-    rows written to ``changes``, and the updated as-of result table (log plus
-    patches) to ``result``. Returns the changed rows read back.
-    """
-    left = left_timed(spark, data_dir)
-    history = right_history(spark, data_dir)
-    changes = backfill_changes(left, history)
-    out_dir = out_dir or run_dir(spark, "backfill_corrections")
-    history.write.mode("overwrite").parquet(f"{out_dir}/right_history")
-    changes.write.mode("overwrite").parquet(f"{out_dir}/changes")
-    hist = spark.read.parquet(f"{out_dir}/right_history")
-    result = asof_join(
+
+def _parts_of(times: DataFrame, *columns: Column) -> list[int]:
+    """The folders of the given times; at most ``DAY_PARTS`` numbers."""
+    parts = times.select(F.explode(F.array(*[_day_part(c) for c in columns])).alias("part")).distinct()
+    return [r["part"] for r in parts.collect()]
+
+
+def _by_day(df: DataFrame):
+    rows = df.withColumn("day_part", _day_part(F.col("event_time"))).hint("rebalance", F.col("day_part"))
+    return rows.write.partitionBy("day_part").option("partitionOverwriteMode", "dynamic")
+
+
+def store_answers(left: DataFrame, history: DataFrame, out_dir: str, lookback_ms: int = BACKFILL_LOOKBACK_MS) -> None:
+    """Write the right history and the as-of result of all left records, in day folders."""
+    _by_day(history).parquet(f"{out_dir}/right_history")
+    answers = asof_join(
         left.select("seq", "row_key", "event_time", "key2", "val"),
-        hist,
+        history,
         on=["row_key"],
         match=["key2"],
         left_time="event_time",
         right_time="event_time",
         right_columns={"right_seq": "seq", "right_event_time": "event_time", "right_val": "val"},
         right_order=["ingest_time", "src", "seq"],
-        lookback_ms=BACKFILL_LOOKBACK_MS,
+        lookback_ms=lookback_ms,
         how="left",
     )
-    result.write.mode("overwrite").parquet(f"{out_dir}/result")
-    return spark.read.parquet(f"{out_dir}/changes")
+    _by_day(answers).parquet(f"{out_dir}/result")
+
+
+def apply_patches(spark: SparkSession, patches: DataFrame, out_dir: str, lookback_ms: int = BACKFILL_LOOKBACK_MS) -> DataFrame:
+    """Correct what :func:`store_answers` wrote in ``out_dir``.
+
+    Reads only the days the patches can reach, rewrites only the day folders of the
+    result in which an answer changes, and appends the patches to the history. Returns
+    the changed answers, also written to ``changes``."""
+    time, reach = F.col("event_time"), F.lit(lookback_ms)
+    near = _parts_of(patches, time - reach, time, time + reach)
+    result = spark.read.parquet(f"{out_dir}/result")
+    history = spark.read.parquet(f"{out_dir}/right_history")
+    in_reach = F.col("day_part").isin(near)
+    left = result.filter(in_reach).select("seq", "row_key", "key2", "event_time")
+    found = corrected_answers(left, history.filter(in_reach).drop("day_part"), patches, lookback_ms)
+    found.write.mode("overwrite").parquet(f"{out_dir}/changes")
+    changes = spark.read.parquet(f"{out_dir}/changes")
+
+    answer = {"right_seq": "seq", "right_event_time": "event_time", "right_val": "val"}
+    fixed = result.filter(F.col("day_part").isin(_parts_of(changes, time))).join(changes.select("seq", "new"), "seq", "left")
+    for column, source in answer.items():
+        fixed = fixed.withColumn(column, F.when(F.col("new").isNull(), F.col(column)).otherwise(F.col(f"new.{source}")))
+    _by_day(fixed.select(result.columns)).mode("overwrite").parquet(f"{out_dir}/result")
+    _by_day(patches).mode("append").parquet(f"{out_dir}/right_history")
+    return changes
+
+
+def backfill_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every left record whose as-of answer changes when the corrections are applied.
+
+    The as-of result of the uncorrected log is stored under ``out_dir`` first (a new
+    folder under the shared folder by default), then corrected in place; see
+    :func:`apply_patches`.
+    """
+    out_dir = out_dir or run_dir(spark, "backfill_corrections")
+    history = right_history(spark, data_dir)
+    store_answers(left_timed(spark, data_dir), history.filter(F.col("src") == FROM_LOG), out_dir)
+    changes = apply_patches(spark, history.filter(F.col("src") == FROM_PATCH), out_dir)
+    old, new = F.col("old"), F.col("new")
+    differs = ~(old["event_time"].eqNullSafe(new["event_time"]) & old["val"].eqNullSafe(new["val"]))
+    return changes.filter(differs).select(
+        "seq",
+        old["event_time"].alias("old_right_event_time"),
+        old["val"].alias("old_right_val"),
+        new["event_time"].alias("new_right_event_time"),
+        new["val"].alias("new_right_val"),
+    )
 
 
 def patch_impact_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chronolog.functions.time import event_ts, floor_div, ts_ms
-from chronolog.operators.scan import prefix_scan
 from chronolog.sources import tables
 
 TUMBLE_MS = 5_000
@@ -50,38 +49,31 @@ def sessions(df: DataFrame, *, key: str, time: str, gap_ms: int, block_ms: int =
     Spark's ``session_window`` merges sessions in one sorted pass per key,
     which puts a hot key in one task, and it merges sessions that touch, so a
     record exactly ``gap_ms`` after the previous one would stay in its
-    session. Here both steps are segmented scans over
-    time blocks: the previous time of every row, then the start of the session
-    it belongs to (the latest session start at or before it).
+    session. Here the rows are shuffled once, on key and time block, and each block
+    is reduced to its own sessions. Those pieces, at most one per gap of time
+    whatever the number of rows, are then chained per key.
     Returns key, session_start, session_end (last time + gap) and records.
     """
-    order = [time, "ingest_time", "seq"]
-    block = floor_div(time, block_ms)
-    prev = prefix_scan(
-        df.select(key, time, "ingest_time", "seq"),
-        partition_by=[key],
-        order_by=order,
-        value=F.col(time),
-        op="max",
-        output="_prev",
-        block=block,
-        include_current=False,
+    in_block = Window.partitionBy(key, "_block").orderBy(time)
+    pieces = (
+        _starts(df.select(key, time, floor_div(time, block_ms).alias("_block")), in_block, F.col(time), F.col(time), gap_ms)
+        .groupBy(key, "_block", "session_start")
+        .agg(F.max(time).alias("_last"), F.count(F.lit(1)).alias("_rows"))
+        .withColumnRenamed("session_start", "_first")
     )
-    starts = prev.withColumn(
-        "_start",
-        F.when(F.col("_prev").isNull() | (F.col(time) - F.col("_prev") >= gap_ms), F.col(time)),
+    chained = _starts(pieces, Window.partitionBy(key).orderBy("_first"), F.col("_first"), F.col("_last"), gap_ms)
+    return chained.groupBy(key, "session_start").agg(
+        (F.max("_last") + F.lit(gap_ms)).alias("session_end"), F.sum("_rows").alias("records")
     )
-    tagged = prefix_scan(
-        starts,
-        partition_by=[key],
-        order_by=order,
-        value=F.col("_start"),
-        op="max",
-        output="session_start",
-        block=block,
-    )
-    return tagged.groupBy(key, "session_start").agg(
-        (F.max(time) + F.lit(gap_ms)).alias("session_end"), F.count(F.lit(1)).alias("records")
+
+
+def _starts(df: DataFrame, order: WindowSpec, first: Column, last: Column, gap_ms: int) -> DataFrame:
+    """Add ``session_start``: the newest row's ``first`` that lies ``gap_ms`` or more
+    after the ``last`` of the row before it."""
+    before = F.lag(last).over(order)
+    begins = F.when(before.isNull() | (first - before >= gap_ms), first)
+    return df.withColumn("_begins", begins).withColumn(
+        "session_start", F.max("_begins").over(order.rowsBetween(Window.unboundedPreceding, 0))
     )
 
 

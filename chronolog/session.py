@@ -57,6 +57,14 @@ def save_table(spark: SparkSession, df, name: str, folder: str):
     return spark.table(name)
 
 
+def publish_table(spark: SparkSession, df, name: str, folder: str):
+    """Write ``df`` to the new ``folder``, then let the view ``name`` show it; until
+    then the view keeps showing the version before. Returns the written table."""
+    df.write.parquet(folder)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folder}`")
+    return spark.read.parquet(folder)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job wrote itself."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -17,7 +17,7 @@ from chronolog.sources.tables import LOG_SCHEMA, UPDATES_SCHEMA
 from chronolog.streaming.state import read_output, write_output
 
 
-Location = str | tuple[str, str]
+Location = str | tuple[str, str] | DataFrame
 
 
 def open_log_stream(
@@ -26,8 +26,11 @@ def open_log_stream(
     """A log as a stream under its declared schema.
 
     ``location`` is a folder of Parquet files, or ``(folder, glob)`` for the
-    files of a folder whose names match ``glob``.
+    files of a folder whose names match ``glob``, or a streaming DataFrame with the
+    columns of ``schema`` from any other source.
     """
+    if isinstance(location, DataFrame):
+        return location.select(schema.names)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

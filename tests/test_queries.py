@@ -17,6 +17,7 @@ from chronolog.plans import (
     ingest_queries,
     lateness_queries,
     latest_queries,
+    maintenance_queries,
     pair_queries,
     record_queries,
     repair_queries,
@@ -31,6 +32,7 @@ MODULES = [
     ingest_queries,
     lateness_queries,
     latest_queries,
+    maintenance_queries,
     pair_queries,
     record_queries,
     repair_queries,
