@@ -25,7 +25,12 @@ def luhn(digits: str) -> bool:
 
 @cache
 def _shape(token: str) -> str:
-    return f"{min(len(token), 20)}" if token.isdigit() else "a" if token.isalpha() else token
+    return f"{min(len(token), 20)}" if token.isdecimal() else "a" if token.isalpha() else token
+
+
+def _solid(text: str) -> bool:
+    """Letters or digits only; raised and circled digits are marks."""
+    return text.isalpha() or text.isdecimal()
 
 
 class Piece:
@@ -40,7 +45,7 @@ class Piece:
         """``(end, features)`` of the segments from token ``begin`` that may be
         something: with @, or digits and no letters, and no loose mark at either end."""
         tokens = self.tokens
-        if not (tokens[begin].isalnum() or tokens[begin] in "+("):
+        if not (_solid(tokens[begin]) or tokens[begin] in "+("):
             return
         left = self.text[self.spans[begin][0] - 1 : self.spans[begin][0]]
         before = tokens[begin - 1].lower() if begin else "^"
@@ -51,12 +56,12 @@ class Piece:
             if end > begin and self.spans[end][0] > self.spans[end - 1][1]:
                 shape.append("_")
             shape.append(_shape(token))
-            digits += token if token.isdigit() else ""
+            digits += token if token.isdecimal() else ""
             at |= token == "@"
             letters |= token.isalpha()
-            if (at or digits and not letters) and token.isalnum():
+            if (at or digits and not letters) and _solid(token):
                 right = self.text[self.spans[end][1] : self.spans[end][1] + 2]
-                glued = right[:1].isalnum() or len(right) == 2 and not right[0].isspace() and right[1].isalnum()
+                glued = _solid(right[:1]) or len(right) == 2 and not right[0].isspace() and _solid(right[1])
                 yield end + 1, self._features("".join(shape), digits, at, around, glued)
 
     def _features(self, shape: str, digits: str, at: bool, around: str, glued: bool) -> tuple[str, ...]:

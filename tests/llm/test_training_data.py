@@ -143,6 +143,12 @@ def test_personal_data_beyond_the_strict_forms(spark):
     assert spans == {("phone", "(523) 555-1055"), ("phone", "+1 523 555 1055"), ("email", "ab.c@mail.example.com")}
 
 
+def test_raised_and_circled_digits_are_no_digits(spark):
+    texts = ["1990 1991 1992 1993²", "4 ③ 1990 1991 1992 199", "call (523) 555-1055² or"]
+    found = rows(find_personal_data(table(spark, texts)))
+    assert [[texts[i][s["start"] : s["end"]] for s in found[i]["spans"]] for i in range(3)] == [[], [], ["(523) 555-1055"]]
+
+
 def test_secrets_but_no_names(spark):
     secret = "q7Zx0Vb9Kp2Lw8Rt5Jd3Hf6M"  # made up
     texts = [f"é use {secret} here", "see get_user_name_by_account_id or D41D8CD98F00B204E9800998ECF8427E", 'API_key: "abc123"', "secret = ab", "AKIA" + "Q7" * 8]
