@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronolog.llm.segment_crf import Piece, SegmentCRF, luhn
+from chronolog.llm.segment_crf import SegmentCRF, luhn
 from chronolog.llm.spans import SPANS, count_of, written
 from chronolog.llm.tables import read_documents
 from chronolog.llm.text_arrays import slices
@@ -33,7 +33,6 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 # Words with a digit or @, next to each other: what the model reads, with a word before.
 REGION = re.compile(r"(?<!\S)(?:[^\s0-9@]+[ ])?(?:[^\s0-9@]*[0-9@]\S*[ ]?)+")
-REGION_CHARS = 2000  # read at a time; longer ones are cut at a space, if there is one
 
 # Forms to train on: # is any digit, and a card number gets its check digit.
 FORMS = {
@@ -99,29 +98,16 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _regions(text: str) -> Iterator[tuple[int, str]]:
-    for region in REGION.finditer(text):
-        at = region.start()
-        while at < region.end():
-            end = min(region.end(), at + REGION_CHARS)
-            if end < region.end():
-                end = text.rfind(" ", at + 1, end) + 1 or end
-            yield at, text[at:end]
-            at = end
-
-
 def all_spans(text: str, model: SegmentCRF) -> list[tuple[str, int, int]]:
     """``base_spans`` and what the model adds beside them, by kind, then start."""
     base = base_spans(text)
-    taken = sorted((start, end) for _, start, end in base)
+    taken = bytearray(len(text)) if base else b""
+    for _, start, end in base:
+        taken[start:end] = b"\1" * (end - start)
     more = []
-    for at, region in _regions(text):
-        while taken and taken[0][1] <= at:
-            taken.pop(0)
-        piece = Piece(region)
-        for first, last, kind in model.best(piece):
-            start, end = at + piece.spans[first][0], at + piece.spans[last - 1][1]
-            if not any(a < end and start < b for a, b in taken):
+    for region in REGION.finditer(text):
+        for start, end, kind in model.read(text, *region.span()):
+            if not any(taken[start:end]):
                 more.append((kind, start, end))
     return sorted(base + more, key=lambda x: (KINDS.index(x[0]), x[1]))
 

@@ -10,11 +10,15 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|[^\s]")
 OUTSIDE = ""
 MOST_TOKENS = 16  # in one segment
+READ_TOKENS = 1000  # at a time, of a longer text
+AHEAD_TOKENS = 4 * MOST_TOKENS  # read beyond the place up to which a reading is final
 
 
 def luhn(digits: str) -> bool:
@@ -34,11 +38,12 @@ def _solid(text: str) -> bool:
 
 
 class Piece:
-    """Tokens of a text, and the features of its segments."""
+    """Tokens of a text, or of ``most`` tokens between two places in it, and the
+    features of its segments. ``before`` is the token before the first."""
 
-    def __init__(self, text: str):
-        self.text = text
-        self.spans = [m.span() for m in TOKEN.finditer(text)]
+    def __init__(self, text: str, begin: int = 0, end: int | None = None, most: int | None = None, before: str = "^"):
+        self.text, self.before = text, before
+        self.spans = [m.span() for m in islice(TOKEN.finditer(text, begin, len(text) if end is None else end), most)]
         self.tokens = [text[a:b] for a, b in self.spans]
 
     def segments(self, begin: int):
@@ -48,7 +53,7 @@ class Piece:
         if not (_solid(tokens[begin]) or tokens[begin] in "+("):
             return
         left = self.text[self.spans[begin][0] - 1 : self.spans[begin][0]]
-        before = tokens[begin - 1].lower() if begin else "^"
+        before = (tokens[begin - 1] if begin else self.before).lower()
         around = f"<{_shape(before) if not left or left.isspace() else 'glued ' + _shape(before)}"
         shape, digits, at, letters = [], "", False, False
         for end in range(begin, min(begin + MOST_TOKENS, len(tokens))):
@@ -91,11 +96,29 @@ class SegmentCRF:
                 for label in self.labels[1:]:
                     yield begin, end, label, features
 
-    def best(self, piece: Piece) -> list[tuple[int, int, str]]:
-        """The labelled segments ``(begin, end, label)`` of the likeliest reading."""
+    def read(self, text: str, begin: int, end: int) -> Iterator[tuple[int, int, str]]:
+        """The labelled character ranges between two places in ``text``. A long text is
+        read in overlapping pieces: each goes on where the one before is final, which
+        is never inside a labelled segment."""
+        before, label = "^", OUTSIDE
+        while True:
+            piece = Piece(text, begin, end, READ_TOKENS, before)
+            found = self.best(piece, label)
+            n = len(piece.tokens)
+            final = n if n < READ_TOKENS else n - AHEAD_TOKENS
+            final = next((first for first, last, _ in found if first < final < last), final)
+            yield from ((piece.spans[first][0], piece.spans[last - 1][1], kind) for first, last, kind in found if last <= final)
+            if final == n:
+                return
+            begin, before = piece.spans[final][0], piece.tokens[final - 1]
+            label = next((kind for _, last, kind in found if last == final), OUTSIDE)
+
+    def best(self, piece: Piece, label: str = OUTSIDE) -> list[tuple[int, int, str]]:
+        """The labelled segments ``(begin, end, label)`` of the likeliest reading after
+        a segment with ``label``."""
         n = len(piece.tokens)
         top: list[dict] = [{} for _ in range(n + 1)]
-        top[0][OUTSIDE] = (0.0, None)
+        top[0][label] = (0.0, None)
         entry: dict[tuple[int, str], tuple[float, str]] = {}
         for begin, end, label, features in self._arcs(piece):
             if (begin, label) not in entry:

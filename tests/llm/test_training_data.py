@@ -149,6 +149,13 @@ def test_raised_and_circled_digits_are_no_digits(spark):
     assert [[texts[i][s["start"] : s["end"]] for s in found[i]["spans"]] for i in range(3)] == [[], [], ["(523) 555-1055"]]
 
 
+@pytest.mark.parametrize("between", ["|b7c|", " b7 ", " ab12 "])
+def test_long_lists_of_numbers_are_read_whole(between):
+    numbers = [f"(523) 555-{n}" for n in range(1000, 2000)]
+    text = between.join(numbers)
+    assert [text[a:b] for _, a, b in all_spans(text, trained())] == numbers
+
+
 def test_secrets_but_no_names(spark):
     secret = "q7Zx0Vb9Kp2Lw8Rt5Jd3Hf6M"  # made up
     texts = [f"é use {secret} here", "see get_user_name_by_account_id or D41D8CD98F00B204E9800998ECF8427E", 'API_key: "abc123"', "secret = ab", "AKIA" + "Q7" * 8]
