@@ -2,12 +2,14 @@
 
 Run it with ``run(spark, data_dir)``, where ``data_dir`` holds ``documents.parquet`` and
 ``benchmark.parquet``. Every stage takes and returns documents with all their columns,
-except the last, which returns packed token sequences.
+except the last, which returns packed token sequences. Documents are told apart by what
+is judged or by a number for each row, so those without a doc_id, or with the same one, are
+judged one by one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronolog.llm.decontamination import benchmark_overlap
@@ -18,21 +20,44 @@ from chronolog.llm.quality_rules import quality_rules
 from chronolog.llm.tables import Steps, read_documents, small
 
 
-def _without(spark: SparkSession, docs: DataFrame, dropped: DataFrame, job: str) -> DataFrame:
-    """``docs`` but for the ids in ``dropped (doc_id)``; no id is one as well."""
-    ids = Steps(spark, job).write(dropped.select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped")
-    return docs.join(small(ids), F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
+ROW = "row_of_stage"
+
+
+def _numbered(steps: Steps, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row. They are written, as a later read could
+    number them otherwise."""
+    return steps.write(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _by_row(numbered: DataFrame) -> DataFrame:
+    """The rows' numbers or hashes in place of their doc_id."""
+    return numbered.drop("doc_id").withColumnRenamed(ROW, "doc_id")
+
+
+def _hashed(docs: DataFrame, *judged: str | Column) -> DataFrame:
+    """``docs`` with a hash of the columns that a verdict depends on in place of a number;
+    unlike numbers, it is the same in every read, so nothing is written."""
+    return docs.withColumn(ROW, F.xxhash64(*judged))
+
+
+def _without(steps: Steps, docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents but for the rows whose numbers or hashes are in ``dropped (doc_id)``."""
+    rows = steps.write(dropped.select(F.col("doc_id").alias("dropped_row")).distinct(), "dropped")
+    return docs.join(small(rows), F.col(ROW) == F.col("dropped_row"), "left_anti").drop(ROW)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _without(spark, docs, quality_rules(docs).where("not kept"), "quality-stage")
+    hashed = _hashed(docs, "text", F.coalesce("lang", F.lit("")), F.col("lang").isNull(), F.coalesce("source", F.lit("")), F.col("source").isNull())
+    return _without(Steps(spark, "quality-stage"), hashed, quality_rules(_by_row(hashed)).where("not kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one has; those that only repeat
+    """Documents without passages that an earlier row has; those that only repeat
     earlier ones go. ``n_chars`` follows the text."""
-    left = remove_repeated_lines(docs).where("removed_lines = 0 or text rlike '[^ \\t\\r\\n]'")
+    numbered = _numbered(Steps(spark, "line-stage"), docs.withColumn("id_of_document", F.col("doc_id")))
+    left = remove_repeated_lines(_by_row(numbered)).where("removed_lines = 0 or text rlike '[^ \\t\\r\\n]'")
+    left = left.drop("doc_id").withColumnRenamed("id_of_document", "doc_id")
     if "n_chars" in docs.columns:
         size = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
         left = left.withColumn("n_chars", size.cast(docs.schema["n_chars"].dataType))
@@ -41,13 +66,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates: five-word shingles, similarity 0.8."""
-    return _without(spark, docs, near_duplicate_groups(docs).where("not kept"), "near-duplicate-stage")
+    steps = Steps(spark, "near-duplicate-stage")
+    numbered = _numbered(steps, docs)
+    return _without(steps, numbered, near_duplicate_groups(_by_row(numbered)).where("not kept"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that share no passage with the benchmark."""
-    found = benchmark_overlap(docs, read_documents(spark, data_dir, "benchmark"))
-    return _without(spark, docs, found.where(F.size("spans") > 0), "decontamination-stage")
+    hashed = _hashed(docs, "text")
+    found = benchmark_overlap(_by_row(hashed), read_documents(spark, data_dir, "benchmark"))
+    return _without(Steps(spark, "decontamination-stage"), hashed, found.where(F.size("spans") > 0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
