@@ -21,6 +21,7 @@ from chronolog.llm.tables import Steps, read_documents, small
 
 
 ROW = "row_of_stage"
+PASSAGE_WORDS = 5  # a benchmark item may be a single common word, which tells nothing
 
 
 def _numbered(steps: Steps, docs: DataFrame) -> DataFrame:
@@ -72,10 +73,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that share no passage with the benchmark."""
+    """Documents that share no passage of ``PASSAGE_WORDS`` words or more with the benchmark."""
     hashed = _hashed(docs, "text")
     found = benchmark_overlap(_by_row(hashed), read_documents(spark, data_dir, "benchmark"))
-    return _without(Steps(spark, "decontamination-stage"), hashed, found.where(F.size("spans") > 0))
+    return _without(Steps(spark, "decontamination-stage"), hashed, found.where(F.exists("spans", lambda x: x["end"] - x["first"] >= PASSAGE_WORDS)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

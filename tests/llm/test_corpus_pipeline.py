@@ -39,3 +39,10 @@ def test_rows_are_judged_one_by_one(spark, tmp_path, doc_id):
 
     spark.createDataFrame([("q", good[2])], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert texts_left(spark, drop_benchmark_passages, good, doc_id, tmp_path) == sorted([good[0], good[1], good[3]])
+
+
+def test_common_words_are_no_benchmark_passage(spark, tmp_path):
+    items = [("q1", "the"), ("q2", "seven small words make one whole item")]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = f"the {words(1, 30)} the end"
+    assert texts_left(spark, drop_benchmark_passages, [clean, f"{words(2, 30)} {items[1][1]}"], 1, tmp_path) == [clean]
