@@ -2,7 +2,8 @@
 
 A byte-pair vocabulary spends few tokens on names and words, however they are joined,
 and many on random characters. Strings of letters and digits with few characters per
-token are reported, except for digests of known length and other identifiers.
+token are reported, except for digests of known length and numbered identifiers. In
+strings of letters only the words count, not how they are joined.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 RANDOM_BELOW = 2.0  # characters per token; joined words have over 3
 DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})", re.I)
-IDENTIFIER = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9/+_=-]+|(?:[A-Za-z]+[/_=+-]+)*[A-Za-z]*[0-9]{0,4}", re.I)
+IDENTIFIER = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9/+_=-]+", re.I)
+NAME = re.compile(r"(?:[A-Za-z]+[/_=+-]+)*[A-Za-z]*[0-9]{0,4}")
+WORD = re.compile(r"[A-Za-z]{4,}")  # shorter ones are a token or two, random or not
 
 # Texts with none of these have no secret; the expression runs over whole columns.
 POSSIBLE = r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]|[A-Za-z0-9+/_=-]{20}"
@@ -52,7 +55,10 @@ class Scanner:
         """Whether ``text`` has too few characters per token for words or names."""
         if DIGEST.fullmatch(text) or IDENTIFIER.fullmatch(text):
             return False
-        return len(text) < RANDOM_BELOW * len(self.encoding.encode_ordinary(text))
+        parts = [text]
+        if NAME.fullmatch(text):  # the vocabulary has few words in capitals
+            parts = [word.lower() if word.isupper() else word for word in WORD.findall(text)]
+        return sum(map(len, parts)) < RANDOM_BELOW * sum(len(self.encoding.encode_ordinary(part)) for part in parts)
 
     def base(self, text: str) -> list[tuple[int, int, str]]:
         """``(start, place of the kind, end)`` of the known forms, in order."""

@@ -164,6 +164,13 @@ def test_secrets_but_no_names(spark):
     assert kinds == [[("random", secret)], [], [("assign", 'API_key: "abc123')], [], [("access", texts[4])]]
 
 
+def test_random_letters_are_secrets_and_joined_words_are_not(spark):
+    keys = ["qZxVbKpLwRtJdHfMGsYc", "XkqPvzWmTbRjLdHgNcFy12", "zqxvkwpjtrmbndhgfcys", "QKZXV-WPJTR-MBNDH-GFCYS"]  # made up
+    names = ["INTERNATIONALIZATION_SIZE", "is_it_on_or_is_it_off_at_12", "AbstractConnectionFactoryBuilder", "Rindfleischetikettierung", "usr/share/doc/packages"]
+    found = rows(find_secrets(table(spark, keys + names)))
+    assert [[s["kind"] for s in found[i]["spans"]] for i in range(9)] == [["random"]] * 4 + [[]] * 5
+
+
 def test_every_speaker_gets_the_dialogue(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 3, "cy", "Yes"), (2, 0, None, "?"), (None, 0, "ann", "Lost")]
     found = perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
