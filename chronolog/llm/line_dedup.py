@@ -23,7 +23,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     the number of words before them (``before``)."""
     rows = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     content = F.btrim("content", F.lit(" \t\r"))
-    rows = rows.select("doc_id", "line", F.xxhash64(content).alias("hash"), F.when(content == "", 0).otherwise(F.length(content) - F.length(F.replace(content, F.lit(" "))) + 1).alias("words"))
+    rows = rows.select("doc_id", "line", F.xxhash64(content).alias("hash"), F.regexp_count(content, F.lit(r"[^ \t-\r]+")).alias("words"))
     rows = rows.repartition("doc_id").dropDuplicates(["doc_id", "line"])
     past = Window.partitionBy("doc_id").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
     total = lambda x: F.coalesce(F.sum(x).over(past), F.lit(0)).cast("long")
@@ -75,7 +75,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     All columns are returned, ``text`` shortened, with ``removed_lines``, the number of
     lines taken out. Lines are compared without white space at their ends; words are
-    counted by the spaces between them. Blank lines never match and stay.
+    cut at ASCII white space. Blank lines never match and stay.
 
     A null text, or a row without doc_id, is returned as it is. Rows that repeat a doc_id
     stand for one document and are shortened alike. An empty table gives no rows."""

@@ -128,6 +128,14 @@ def test_repeated_passages_go_and_first_ones_stay(spark):
     assert [found[i]["text"] for i in range(5)] == [texts[0], "\n".join([own[2], "", own[3]]), texts[2], "", None]
 
 
+def test_words_of_a_line_are_counted_however_far_apart(spark):
+    tabbed, padded = words(80, 60).replace(" ", "\t"), "Name" + " " * 40 + "Date"
+    own = [words(81 + i, 20) for i in range(2)]
+    texts = ["\n".join([own[i], tabbed, own[i][::-1], padded]) for i in range(2)]
+    found = rows(remove_repeated_lines(table(spark, texts)))
+    assert [found[i]["text"] for i in range(2)] == [texts[0], "\n".join([own[1], own[1][::-1], padded])]
+
+
 def test_quality_rules_follow_the_source(spark):
     good = [words(100 + i, 60) for i in range(300)]
     marked = " ".join(w + "###" for w in good[0].split())
