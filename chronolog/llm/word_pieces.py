@@ -15,9 +15,11 @@ from pyspark.sql import SparkSession
 
 from chronolog.llm.text_arrays import Words
 
-KEPT_WORDS = 600_000  # in memory per Python worker, some 20 MB; beyond that it starts anew
-AT_A_TIME = 4096  # words encoded in one call; each takes about a kilobyte meanwhile
-PROBE = "Ab  c1.\nd's\t<e> "
+KEPT_WORDS = 600_000  # in memory per Python worker, some 25 MB; beyond that the rarer half goes
+AT_A_TIME = 4096  # words encoded in one call
+TOGETHER = 256  # words in one text of that call
+BETWEEN = "|"  # a word between them, which must have one id
+PROBE = "Ab  c1.\nd's\t<e> | f|"
 
 
 def default_tokenizer() -> str:
@@ -31,7 +33,7 @@ def shared_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
     with open(path or default_tokenizer(), encoding="utf-8") as f:
         text = f.read()
     encode = lambda x: Tokenizer.from_str(text).encode(x, add_special_tokens=False).ids
-    if encode(PROBE) != [i for word in PROBE.split() for i in encode(word)]:
+    if encode(PROBE) != [i for word in PROBE.split() for i in encode(word)] or len(encode(BETWEEN)) != 1:
         raise ValueError(f"{path}: this tokenizer doesn't encode words independently")
     return spark.sparkContext.broadcast(text)
 
@@ -46,38 +48,67 @@ class WordPieces:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known = np.empty(0, np.uint64)
-        self.slot = np.empty(0, np.int64)
-        self.first = np.zeros(1, np.int64)
+        self.between = self._ids([BETWEEN])[0][0]
+        self.known = np.empty(0, np.uint64)  # hashes, sorted
+        self.slot = np.empty(0, np.int64)  # which of the encoded words each is
+        self.uses = np.empty(0, np.int64)
+        self.first = np.zeros(1, np.int64)  # where each encoded word's ids begin
         self.ids = np.empty(0, np.uint32)
 
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _forget_rare(self) -> None:
+        """Keep the half of the words that occurred in most slices of text."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: KEPT_WORDS // 2])
+        self.ids, ends = self._gather(self.slot[kept])
+        self.known, self.uses, self.slot, self.first = self.known[kept], self.uses[kept], np.arange(len(kept)), ends
+
+    def _gather(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the encoded words ``slots``, and where each one's begin."""
+        begin, count = self.first[slots], self.first[slots + 1] - self.first[slots]
+        ends = np.concatenate([[0], np.cumsum(count)])
+        return self.ids[np.repeat(begin - ends[:-1], count) + np.arange(ends[-1])], ends
+
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, and how many each word has."""
-        parts, counts = [np.empty(0, np.uint32)], []
+        """All ids, and how many each word has.
+
+        Words share a text, with ``BETWEEN`` after each but the last: a text costs the
+        tokenizer more than a word. If a word has that id too, its text is taken apart."""
+        parts, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
         for i in range(0, len(words), AT_A_TIME):
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(words[i : i + AT_A_TIME], add_special_tokens=False)]
-            counts += map(len, found)
-            parts.append(np.fromiter((i for ids in found for i in ids), np.uint32))
-        return np.concatenate(parts), np.array(counts, np.int64)
+            groups = [words[j : j + TOGETHER] for j in range(i, min(i + AT_A_TIME, len(words)), TOGETHER)]
+            for group, found in zip(groups, self._ids([f" {BETWEEN} ".join(group) for group in groups])):
+                ids = np.array(found, np.uint32)
+                cuts = np.flatnonzero(ids == self.between)
+                if len(cuts) == len(group) - 1:
+                    parts.append(ids[ids != self.between])
+                    counts.append(np.diff(cuts, prepend=-1, append=len(ids)) - 1)
+                else:
+                    single = self._ids(group)
+                    parts.append(np.fromiter((x for ids in single for x in ids), np.uint32))
+                    counts.append(np.array([len(ids) for ids in single]))
+        return np.concatenate(parts), np.concatenate(counts)
 
     def texts(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and how many each text has."""
         if len(self.known) > KEPT_WORDS:
-            self._forget()
+            self._forget_rare()
         distinct, example, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-        new = np.searchsorted(self.known, distinct, "right") == np.searchsorted(self.known, distinct)
-        if new.any():
+        at = np.searchsorted(self.known, distinct)
+        old = at < len(self.known)
+        old[old] = self.known[at[old]] == distinct[old]
+        self.uses[at[old]] += 1
+        slot = np.empty(len(distinct), np.int64)
+        slot[old] = self.slot[at[old]]
+        if not old.all():
+            new = ~old
             ids, counts = self.encode(words.strings(example[new]).to_pylist())
-            slots = np.arange(len(counts)) + len(self.first) - 1
+            slot[new] = np.arange(len(counts)) + len(self.first) - 1
             self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(counts)])
             self.ids = np.concatenate([self.ids, ids])
-            order = np.argsort(known := np.concatenate([self.known, distinct[new]]))
-            self.known, self.slot = known[order], np.concatenate([self.slot, slots])[order]
-        slot = self.slot[np.searchsorted(self.known, distinct)][inverse]
-        begin, count = self.first[slot], self.first[slot + 1] - self.first[slot]
-        ends = np.concatenate([[0], np.cumsum(count)])
-        ids = self.ids[np.repeat(begin - ends[:-1], count) + np.arange(ends[-1])]
+            self.known = np.insert(self.known, at[new], distinct[new])
+            self.slot = np.insert(self.slot, at[new], slot[new])
+            self.uses = np.insert(self.uses, at[new], 1)
+        ids, ends = self._gather(slot[inverse])
         return ids, np.diff(ends[words.first])
