@@ -36,8 +36,8 @@ def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
 
     ``role`` names who speaks. ``system`` turns are instructions: they keep their role and
     nobody takes their part. Returns ``conv_id``, ``speaker`` (who is the assistant),
-    ``part`` (from 0, for each ``part_turns`` turn numbers), ``messages`` (role, name,
-    content, train), ``text`` and ``spans``, the character ranges of ``text`` to train on:
+    ``part`` (from 0, for each ``part_turns`` turn numbers; later parts begin with the
+    instructions of part 0), ``messages`` (role, name, content, train), ``text`` and ``spans``, the character ranges of ``text`` to train on:
     the assistant's contents, each with the newline that ends it.
 
     Repeated rows are taken once; turns with one number are ordered by role, then text.
@@ -46,6 +46,10 @@ def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     rendered once, without a speaker. Turns without a conv_id form one dialogue. An empty
     table gives no rows; other columns are ignored."""
     turns = turns.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text")).distinct()
+    turns = turns.withColumn("part", F.coalesce(F.expr(f"turn div {part_turns}"), F.lit(0)))
+    later = turns.where(f"turn >= {part_turns}").select(F.col("conv_id").alias("of"), F.col("part").alias("later")).distinct()
+    instructions = turns.where("part = 0 and role = 'system'").join(later, F.col("conv_id").eqNullSafe(F.col("of")))
+    turns = turns.unionByName(instructions.select("conv_id", "turn", "role", "text", F.col("later").alias("part")))
     speakers = turns.where("role != 'system'").select(F.col("conv_id").alias("of"), F.col("role").alias("speaker")).distinct()
     own = F.coalesce(F.col("role") == F.col("speaker"), F.lit(False))
     system = F.coalesce(F.col("role") == "system", F.lit(False))
@@ -58,10 +62,9 @@ def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
         own.alias("train"),
     )
     messages = F.transform(F.sort_array(F.collect_list(message)), lambda m: F.struct(m["role"], m["name"], m["content"], m["train"]))
-    part = F.coalesce(F.expr(f"turn div {part_turns}"), F.lit(0)).alias("part")
     return (
         turns.join(speakers, F.col("conv_id").eqNullSafe(F.col("of")), "left")
-        .groupBy("conv_id", "speaker", part)
+        .groupBy("conv_id", "speaker", "part")
         .agg(messages.alias("messages"))
         .select("*", F.array_join(F.transform("messages", _rendered), "").alias("text"), _trained_spans(F.col("messages")).alias("spans"))
     )

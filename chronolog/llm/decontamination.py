@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronolog.llm.tables import read_documents
+from chronolog.llm.tables import Steps, read_documents
 from chronolog.llm.text_arrays import ALNUM, LOWERED_VALUES, Words, covered, gram_hashes, gram_starts, slices
 
 SPAN, GRAM = 10, 6
@@ -110,12 +110,13 @@ def _scan(shared):
             counted = lambda of: pa.array(np.searchsorted(of, np.arange(batch.num_rows + 1)), pa.int32())
             yield pa.record_batch(
                 [
+                    batch["row"],
                     batch["doc_id"],
                     pa.array(words.counts, pa.int64()),
                     pa.ListArray.from_arrays(counted(owner[begin]), spans),
                     pa.ListArray.from_arrays(counted(pairs[:, 0]), pa.array(index.items[pairs[:, 1]], pa.string())),
                 ],
-                ["doc_id", "n_words", "spans", "items"],
+                ["row", "doc_id", "n_words", "spans", "items"],
             )
 
     return run
@@ -131,22 +132,27 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, part_bytes: int = P
 
     Null and empty texts have no words and match nothing, on either side. Items without
     an id are ignored. An empty benchmark hits nothing; an empty document table gives no
-    rows. Rows that repeat a doc_id appear once each, or once in all if the benchmark
-    takes several parts."""
+    rows. Rows that repeat a doc_id, or have none, appear once each.
+
+    A benchmark of over ``part_bytes`` is compared part by part; the documents are then
+    written with a number for each row, by which the parts' findings are put together."""
     spark = docs.sparkSession
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
     total = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     parts = math.ceil(total / part_bytes) or 1
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, n_words long, spans array<struct<first: long, end: long>>, items array<string>"
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if parts > 1:
+        docs = Steps(spark, "decontamination").write(docs, "numbered")
+    schema = "row long, doc_id long, n_words long, spans array<struct<first: long, end: long>>, items array<string>"
     found = None
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).orderBy("item_id", "text").toArrow()
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).orderBy("item_id", "text").toArrow()
         index = Index(rows["item_id"].to_pylist(), rows["text"].combine_chunks())
         hits = docs.mapInArrow(_scan(spark.sparkContext.broadcast(index)), schema)
         found = hits if found is None else found.union(hits)
     if parts > 1:
-        found = found.groupBy("doc_id", "n_words").agg(F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items"))
+        same = [F.min(c).alias(c) for c in ("doc_id", "n_words")]
+        found = found.groupBy("row").agg(*same, F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items"))
     return found.select("doc_id", "n_words", F.array_sort("spans").alias("spans"), F.array_sort(F.array_distinct("items")).alias("items"))
 
 

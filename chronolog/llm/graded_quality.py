@@ -120,18 +120,22 @@ def _grade(model):
     return run
 
 
-def fit_grades(docs: DataFrame, ratings: DataFrame, sample: int = RATED_SAMPLE) -> GradeModel:
-    """A model of ``ratings (doc_id, grade)``, with grades from 0 up, from at most
-    ``sample`` rated rows of ``docs``. Without ratings, every grade is as likely."""
-    ratings = ratings.where("doc_id is not null and grade >= 0").select("doc_id", F.col("grade").cast("int").alias("grade"))
+def fit_grades(docs: DataFrame, ratings: DataFrame, n_grades: int, sample: int = RATED_SAMPLE) -> GradeModel:
+    """A model of ``ratings (doc_id, grade)``, with grades from 0 to ``n_grades - 1``, from at
+    most ``sample`` rated documents. A grade that none of these has is taken for very rare;
+    other grades are left out. Without ratings, every grade is as likely. Of rows that
+    repeat a doc_id one is used."""
+    ratings = ratings.where(f"doc_id is not null and grade between 0 and {n_grades - 1}").select("doc_id", F.col("grade").cast("int").alias("grade"))
     rated = ratings.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(sample)
-    rows = docs.select("doc_id", "text").join(F.broadcast(rated), "doc_id").select("grade", "text").mapInArrow(_features, "grade int, slots array<int>").toArrow()
+    found = docs.select("doc_id", "text").join(F.broadcast(rated), "doc_id").groupBy("doc_id").agg(F.min(F.struct("grade", "text")).alias("one"))
+    rows = found.select("one.*").mapInArrow(_features, "grade int, slots array<int>").toArrow()
     if not rows.num_rows:
-        return GradeModel(np.zeros(SLOTS, np.float32), np.zeros(1))
+        below = np.arange(1, n_grades) / n_grades
+        return GradeModel(np.zeros(SLOTS, np.float32), np.log(below / (1 - below)))
     lists = rows["slots"].combine_chunks()
     grades = rows["grade"].to_numpy()
     first = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-    return fit(lists.flatten().to_numpy(), first, grades, max(2, int(grades.max()) + 1))
+    return fit(lists.flatten().to_numpy(), first, grades, n_grades)
 
 
 def expected_grades(docs: DataFrame, model: GradeModel) -> DataFrame:
@@ -150,6 +154,6 @@ def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     good than not."""
     docs, labels = read_documents(spark, data_dir), read_documents(spark, data_dir, "labels")
     ratings = labels.select("doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2).alias("grade"))
-    graded = expected_grades(docs, fit_grades(docs, ratings))
+    graded = expected_grades(docs, fit_grades(docs, ratings, n_grades=3))
     good = F.element_at("reaches", -1)
     return graded.select("doc_id", "expected_grade", F.element_at("reaches", 1).alias("p_not_toxic"), good.alias("p_good"), (good >= 0.5).alias("kept"))

@@ -19,54 +19,54 @@ GRAM_WORDS, SPAN_WORDS = 30, 50
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line; lines with words get their place among these (``at``) and
+    """One row per line of ``docs (doc, text)``; lines with words get their place among these (``at``) and
     the number of words before them (``before``)."""
-    rows = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    rows = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     content = F.btrim("content", F.lit(" \t\r"))
-    rows = rows.select("doc_id", "line", F.xxhash64(content).alias("hash"), F.regexp_count(content, F.lit(r"[^ \t-\r]+")).alias("words"))
-    rows = rows.repartition("doc_id").dropDuplicates(["doc_id", "line"])
-    past = Window.partitionBy("doc_id").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.select("doc", "line", F.xxhash64(content).alias("hash"), F.regexp_count(content, F.lit(r"[^ \t-\r]+")).alias("words"))
+    rows = rows.repartition("doc").dropDuplicates(["doc", "line"])
+    past = Window.partitionBy("doc").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
     total = lambda x: F.coalesce(F.sum(x).over(past), F.lit(0)).cast("long")
     return rows.select("*", total(F.signum("words")).alias("at"), total("words").alias("before"))
 
 
 def _fingerprints(lines: DataFrame) -> DataFrame:
-    """``(doc_id, at, key, previous)``: kept grams, and where the document last had
+    """``(doc, at, key, previous)``: kept grams, and where the document last had
     the same one."""
-    doc = Window.partitionBy("doc_id").orderBy("before")
+    doc = Window.partitionBy("doc").orderBy("before")
     gram = doc.rangeBetween(0, GRAM_WORDS - 1)
     reach = SPAN_WORDS - GRAM_WORDS
-    same = Window.partitionBy("doc_id", "key").orderBy("at")
+    same = Window.partitionBy("doc", "key").orderBy("at")
     return (
         lines.where("words > 0")
-        .select("doc_id", "at", "before", F.when(F.sum("words").over(gram) >= GRAM_WORDS, F.xxhash64(F.collect_list("hash").over(gram))).alias("key"))
+        .select("doc", "at", "before", F.when(F.sum("words").over(gram) >= GRAM_WORDS, F.xxhash64(F.collect_list("hash").over(gram))).alias("key"))
         .withColumn("least", F.min("key").over(doc.rangeBetween(0, reach)))
         .withColumn("chosen", F.max("least").over(doc.rangeBetween(-reach, 0)))
         .where("key = chosen")
-        .select("doc_id", "at", "key", F.lag("at").over(same).alias("previous"))
+        .select("doc", "at", "key", F.lag("at").over(same).alias("previous"))
     )
 
 
 def _repeated(lines: DataFrame, kept: DataFrame) -> DataFrame:
-    """``(doc_id, line)`` of all lines in later repeats."""
+    """``(doc, line)`` of all lines in later repeats."""
     new = kept.where("previous is null")
-    first = new.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    across = new.join(first, "key").where("doc_id > first.doc_id").select("doc_id", F.col("first.doc_id").alias("source"), (F.col("at") - F.col("first.at")).alias("shift"))
-    inside = kept.where("previous is not null").select("doc_id", F.col("doc_id").alias("source"), (F.col("at") - F.col("previous")).alias("shift"))
+    first = new.groupBy("key").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    across = new.join(first, "key").where("doc > first.doc").select("doc", F.col("first.doc").alias("source"), (F.col("at") - F.col("first.at")).alias("shift"))
+    inside = kept.where("previous is not null").select("doc", F.col("doc").alias("source"), (F.col("at") - F.col("previous")).alias("shift"))
     aligned = across.union(inside).distinct()
 
     filled = lines.where("words > 0")
-    earlier = filled.select(F.col("doc_id").alias("source"), F.col("at").alias("source_at"), "hash")
+    earlier = filled.select(F.col("doc").alias("source"), F.col("at").alias("source_at"), "hash")
     equal = (
-        aligned.join(filled, "doc_id")
+        aligned.join(filled, "doc")
         .withColumn("source_at", F.col("at") - F.col("shift"))
         .join(earlier, ["source", "source_at", "hash"])
-        .select("doc_id", "source", "shift", "line", "at", "words")
+        .select("doc", "source", "shift", "line", "at", "words")
     )
-    match = ["doc_id", "source", "shift"]
+    match = ["doc", "source", "shift"]
     runs = equal.withColumn("run", F.col("at") - F.row_number().over(Window.partitionBy(match).orderBy("at")))
     words = F.sum("words").over(Window.partitionBy(*match, "run"))
-    return runs.withColumn("run_words", words).where(F.col("run_words") >= GRAM_WORDS).select("doc_id", "line").distinct()
+    return runs.withColumn("run_words", words).where(F.col("run_words") >= GRAM_WORDS).select("doc", "line").distinct()
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -77,29 +77,33 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     lines taken out. Lines are compared without white space at their ends; words are
     cut at ASCII white space. Blank lines never match and stay.
 
-    A null text, or a row without doc_id, is returned as it is. Rows that repeat a doc_id
-    stand for one document and are shortened alike. An empty table gives no rows."""
+    A null text, or a row without doc_id, is returned as it is. Rows that repeat a doc_id with
+    another text are documents of their own, ordered by a hash of it; equal rows stand for
+    one document and are shortened alike. An empty table gives no rows."""
     steps = Steps(docs.sparkSession, "line-dedup")
-    lines = steps.write(_lines(docs.select("doc_id", "text")), "lines")
+    key = F.when(F.col("doc_id").isNotNull(), F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")))
+    lines = steps.write(_lines(docs.select(key.alias("doc"), "text").where("doc is not null")), "lines")
     kept = steps.write(_fingerprints(lines), "fingerprints")
     gone = steps.write(_repeated(lines, kept), "repeated")
     marks = (
-        lines.select("doc_id", "line")
-        .join(gone.select("doc_id").distinct(), "doc_id", "left_semi")
-        .join(gone.withColumn("gone", F.lit(True)), ["doc_id", "line"], "left")
-        .groupBy("doc_id")
+        lines.select("doc", "line")
+        .join(gone.select("doc").distinct(), "doc", "left_semi")
+        .join(gone.withColumn("gone", F.lit(True)), ["doc", "line"], "left")
+        .groupBy("doc")
         .agg(F.array_sort(F.collect_list(F.struct("line", F.coalesce("gone", F.lit(False)).alias("gone")))).alias("marks"))
     )
-    marks = steps.write(marks.select(F.col("doc_id").alias("marked_id"), F.transform("marks", lambda x: x["gone"]).alias("marks")), "marks")
+    found = "x" * (1 + max(map(len, docs.columns)))  # no column of docs has this name
+    marks = steps.write(marks.select(F.struct("doc", F.transform("marks", lambda x: x["gone"]).alias("gone")).alias(found)), "marks")
     steps.drop("lines", "fingerprints", "repeated")
 
-    lined = F.arrays_zip(F.split("text", "\n").alias("line"), F.col("marks").alias("gone"))
+    gone = F.col(f"{found}.gone")
+    lined = F.arrays_zip(F.split("text", "\n").alias("line"), gone.alias("gone"))
     left = F.transform(F.filter(lined, lambda x: ~F.coalesce(x["gone"], F.lit(False))), lambda x: x["line"])
-    text = F.when(F.col("marks").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    removed = F.coalesce(F.size(F.filter("marks", lambda x: x)), F.lit(0))
-    joined = docs.join(marks, F.col("doc_id") == F.col("marked_id"), "left")
+    text = F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    removed = F.coalesce(F.size(F.filter(gone, lambda x: x)), F.lit(0))
+    joined = docs.join(marks, key == F.col(f"{found}.doc"), "left")
     others = [F.col(f"`{c}`") if c != "text" else text.alias("text") for c in docs.columns if c != "removed_lines"]
-    return joined.select(*others, F.when(F.col("marks").isNull(), 0).otherwise(removed).alias("removed_lines"))
+    return joined.select(*others, F.when(gone.isNull(), 0).otherwise(removed).alias("removed_lines"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronolog.llm.tables import Steps, read_documents
@@ -39,7 +39,8 @@ MEASURES = {
     "word_length": ("try_divide(word_chars, n_words)", 0.4),
 }
 SPREADS = 8  # distance of a limit from the median, in spreads between the 10 % quantile and the median
-ENOUGH = 200  # documents for limits of their own; smaller groups take their language's, then the corpus's
+HALF_OWN = 100  # documents at which a group's own limits count as much as those of its language, or the corpus
+MERGED_BY = 100  # tasks' sketches that meet first, before those of a whole group do
 SKETCH_K = 400
 
 
@@ -77,10 +78,11 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _limits(measured: DataFrame) -> DataFrame:
-    """``(lang, source, n, low_*, high_*)`` of each group of documents; rows
+    """``(lang, source, n, far_*, mid_*)`` of each group of documents; rows
     with ``level`` 1 are of a whole language, and 2 of the whole corpus."""
-    each = measured.groupBy("lang", "source").agg(*(F.kll_sketch_agg_double(m, F.lit(SKETCH_K)).alias(m) for m in MEASURES))
     merge = [F.kll_merge_agg_double(m).alias(m) for m in MEASURES]
+    some = measured.withColumn("some", F.spark_partition_id() % MERGED_BY).groupBy("lang", "source", "some")
+    each = some.agg(*(F.kll_sketch_agg_double(m, F.lit(SKETCH_K)).alias(m) for m in MEASURES)).groupBy("lang", "source").agg(*merge)
     levels = (
         each.select(F.lit(0).alias("level"), "*")
         .union(each.groupBy("lang").agg(*merge).select(F.lit(1), "lang", F.lit(None), *MEASURES))
@@ -94,6 +96,13 @@ def _limits(measured: DataFrame) -> DataFrame:
     return levels.select("level", "lang", "source", F.kll_sketch_get_n_double("word_length").alias("n"), *limits)
 
 
+def _blended(own: str, n: str, wider: Column, fields: list[str]) -> Column:
+    """The limits ``own`` of a group of ``n`` documents, drawn to the ``wider`` group's the
+    more the smaller it is."""
+    share = F.coalesce(F.col(n) / (F.col(n) + HALF_OWN), F.lit(0.0))
+    return F.struct(*((share * F.coalesce(F.col(f"{own}.{f}"), F.lit(0.0)) + (1 - share) * wider[f]).alias(f) for f in fields))
+
+
 def quality_rules(docs: DataFrame) -> DataFrame:
     """Measures and verdict for each row of ``docs (doc_id, text, lang, source)``.
 
@@ -114,14 +123,15 @@ def quality_rules(docs: DataFrame) -> DataFrame:
 
     limits = steps.write(_limits(measured.where("not base_failed")), "limits")
     fields = [c for c in limits.columns if c.startswith(("far_", "mid_"))]
-    own = limits.where(f"level = 0 and n >= {ENOUGH}").select(F.col("lang").alias("lang0"), F.col("source").alias("source0"), F.struct(fields).alias("own"))
-    shared = limits.where(f"level = 1 and n >= {ENOUGH}").select(F.col("lang").alias("lang1"), F.struct(fields).alias("of_lang"))
+    own = limits.where("level = 0").select(F.col("lang").alias("lang0"), F.col("source").alias("source0"), F.struct(fields).alias("own"), F.col("n").alias("n0"))
+    shared = limits.where("level = 1").select(F.col("lang").alias("lang1"), F.struct(fields).alias("of_lang"), F.col("n").alias("n1"))
     whole = limits.where("level = 2").select(F.lit(0).alias("zero"), F.struct(fields).alias("of_all"))
     joined = (
         measured.join(own, F.col("lang").eqNullSafe(F.col("lang0")) & F.col("source").eqNullSafe(F.col("source0")), "left")
         .join(shared, F.col("lang").eqNullSafe(F.col("lang1")), "left")
         .join(F.broadcast(whole), F.col("zero") == F.lit(0), "left")
-        .withColumn("at", F.coalesce("own", "of_lang", "of_all"))
+        .withColumn("wider", _blended("of_lang", "n1", F.col("of_all"), fields))
+        .withColumn("at", _blended("own", "n0", F.col("wider"), fields))
     )
     beyond = [
         F.when((F.abs(F.col(m) - F.col(f"at.mid_{m}")) if m == "word_length" else F.col(m) - F.col(f"at.mid_{m}")) > F.col(f"at.far_{m}"), F.lit(m))

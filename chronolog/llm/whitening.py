@@ -24,7 +24,7 @@ from chronolog.llm.tables import Steps, read_documents
 
 SCALE = 256  # fixed-point units in 1.0
 BLOCK_BYTES = 4 << 20  # of vectors in one row of the fit table
-ZERO = 1e-11  # of the largest coefficient: what rounding leaves of nothing
+ZERO = 1e-7  # of the largest coefficient: what rounding can leave of nothing, as the root of a difference
 LONG = 2**63
 
 

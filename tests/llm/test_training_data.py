@@ -50,7 +50,7 @@ def rows(df, key="doc_id") -> dict:
     [
         near_duplicate_groups, remove_repeated_lines, quality_rules, pack, token_counts, find_secrets, find_personal_data,
         lambda docs: benchmark_overlap(docs, docs.selectExpr("doc_id item_id", "text")),
-        lambda docs: expected_grades(docs, fit_grades(docs, docs.selectExpr("doc_id", "1 grade"))),
+        lambda docs: expected_grades(docs, fit_grades(docs, docs.selectExpr("doc_id", "1 grade"), 2)),
     ],
 )
 def test_odd_rows_and_empty_table(spark, operator):
@@ -193,6 +193,6 @@ def test_grades_on_held_out_documents(spark):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     grade = "case when toxic = 1 then 0 when quality = 0 then 1 else 2 end"
     labels = spark.read.parquet(f"{folder}/labels.parquet").selectExpr("doc_id", f"{grade} as grade", "doc_id % 4 = 0 as test")
-    graded = expected_grades(docs, fit_grades(docs, labels.where("not test"))).join(labels.where("test"), "doc_id").collect()
+    graded = expected_grades(docs, fit_grades(docs, labels.where("not test"), 3)).join(labels.where("test"), "doc_id").collect()
     right = [(r["reaches"][-1] >= 0.5) == (r["grade"] == 2) for r in graded]
     assert np.mean(right) > 0.93
