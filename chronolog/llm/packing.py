@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronolog.llm.tables import Steps, read_documents, small
-from chronolog.llm.text_arrays import SPACED, Words, slices
-from chronolog.llm.word_pieces import WordPieces, shared_tokenizer
+from chronolog.llm.text_arrays import slices
+from chronolog.llm.word_pieces import WordPieces, shared_tokenizer, words_of
 
 SEQUENCE = 2048
 END_ID = 1  # closes each document
@@ -37,7 +37,7 @@ def _encode(tokenizer):
         pieces = _encoders.get(key) or _encoders.setdefault(key, WordPieces(tokenizer.value))
         part, done = TaskContext.get().partitionId(), 0
         for batch in slices(batches):
-            ids, counts = pieces.texts(Words(batch["text"], SPACED))
+            ids, counts = pieces.texts(words_of(batch["text"]))
             closed = np.insert(ids, np.cumsum(counts), END_ID)
             first = np.concatenate([[0], np.cumsum(counts + 1)])
             width = np.uint16 if closed.max() < 1 << 16 else np.uint32

@@ -106,11 +106,16 @@ def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 class Words:
     """The words of a batch of texts: ``hashes``, byte ``starts`` and ``ends``,
-    and ``first``, the index of each text's first word (with the count last)."""
+    and ``first``, the index of each text's first word (with the count last).
+    ``cuts`` finds further positions, given the bytes and the words so far, at which
+    words are cut in two."""
 
-    def __init__(self, texts: pa.Array, inside: np.ndarray, values: np.ndarray = BYTE_VALUES):
+    def __init__(self, texts: pa.Array, inside: np.ndarray, values: np.ndarray = BYTE_VALUES, cuts=None):
         self.data, self.offsets = text_bytes(texts)
         self.starts, self.ends = runs(inside[self.data])
+        if cuts:
+            between = cuts(self.data, self.starts)
+            self.starts, self.ends = (np.sort(np.concatenate([x, between])) for x in (self.starts, self.ends))
         self.hashes = span_hashes(self.data, values, self.starts, self.ends)
         self.first = np.searchsorted(self.starts, self.offsets)
         self.counts = np.diff(self.first)

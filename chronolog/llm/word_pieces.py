@@ -1,8 +1,9 @@
 """Token ids of words, for tokenizers that drop white space.
 
 Such a tokenizer treats the words of a text independently, so each distinct word is
-encoded once and looked up after that. Words are cut at ASCII white space; what
-else the tokenizer splits at, or special strings inside a word, it handles itself.
+encoded once and looked up after that. Words are cut at ASCII white space and between a
+letter and a mark, and capitals don't count, so there are fewer distinct ones; what else
+the tokenizer splits at, or special strings inside a word, it handles itself.
 """
 
 from __future__ import annotations
@@ -10,16 +11,21 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from chronolog.llm.text_arrays import Words
+from chronolog.llm.text_arrays import BYTE_VALUES, LOWERED_VALUES, SPACED, Words, span_hashes
 
 KEPT_WORDS = 600_000  # in memory per Python worker, some 25 MB; beyond that the rarer half goes
 AT_A_TIME = 4096  # words encoded in one call
 TOGETHER = 256  # words in one text of that call
 BETWEEN = "|"  # a word between them, which must have one id
-PROBE = "Ab  c1.\nd's\t<e> | f|"
+PROBE = "Ab  c1 .\nd's\t<e> | f (g, h -i :j;"
+TOUCHING = "Ab  c1 .\nd's\t<e> | f(g, h-i:j;"  # which the tokenizer must cut as it does the probe
+
+_letters = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+_marks = np.isin(np.arange(256), [b for b in range(33, 127) if not chr(b).isalnum() and chr(b) != "'"])
 
 
 def default_tokenizer() -> str:
@@ -33,11 +39,34 @@ def shared_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
     with open(path or default_tokenizer(), encoding="utf-8") as f:
         text = f.read()
     encode = lambda x: Tokenizer.from_str(text).encode(x, add_special_tokens=False).ids
-    if encode(PROBE) != [i for word in PROBE.split() for i in encode(word)] or len(encode(BETWEEN)) != 1:
+    single = [i for word in PROBE.lower().split() for i in encode(word)]
+    if not encode(PROBE) == encode(TOUCHING) == single or len(encode(BETWEEN)) != 1:
         raise ValueError(f"{path}: this tokenizer doesn't encode words independently")
     return spark.sparkContext.broadcast(text)
 
 
+def _with_special(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Indices of the words that may hold a special string such as <|endoftext|>."""
+    opening = np.flatnonzero((data[:-1] == ord("<")) & (data[1:] == ord("|")))
+    return np.unique(np.searchsorted(starts, opening, "right") - 1)
+
+
+def _cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where a mark follows a letter, but for words with special strings."""
+    found = np.flatnonzero(_letters[data[:-1]] & _marks[data[1:]]) + 1
+    special = _with_special(data, starts)
+    return found[~np.isin(np.searchsorted(starts, found, "right") - 1, special)] if len(special) else found
+
+
+def words_of(texts: pa.Array) -> Words:
+    """The words of a batch of texts, as this module cuts and compares them."""
+    words = Words(texts, SPACED, LOWERED_VALUES, _cuts)
+    special = _with_special(words.data, words.starts)
+    if len(special):  # capitals count in special strings
+        words.hashes[special] = span_hashes(words.data, BYTE_VALUES, words.starts[special], words.ends[special])
+    return words
+
+
 class WordPieces:
     """Encodes words, remembering those seen before."""
 
