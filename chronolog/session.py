@@ -65,12 +65,6 @@ def publish_table(spark: SparkSession, df, name: str, folder: str):
     return spark.read.parquet(folder)
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job wrote itself."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
-
-
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -3,9 +3,9 @@
 Both logs are read as streams and unioned; every micro-batch is handled by
 ``LiveJoin.process`` with the distributed batch operators:
 
-1. records wait until both logs have been read past their arrival, then the grace
-   gate labels each kept, dropped or set aside using its partition's stream time
-   (:mod:`chronolog.streaming.gate`);
+1. records wait until both logs have been read past their arrival, but not for a log
+   that has been quiet for a while; then the grace gate labels each kept, dropped or
+   set aside using its partition's stream time (:mod:`chronolog.streaming.gate`);
 2. new left records meet the buffered and new right records of their key and channel
    within the lookback, and buffered left records the new right ones;
 3. in arrival order, each of these that is newer than the answer so far is a revision;
@@ -17,13 +17,15 @@ In pair mode (``interval``) the same buffers produce every past-only pair
 within the lookback once: a new left record pairs with all buffered and new
 right records, a buffered left record with the new right records only.
 
-Outputs are written per batch id (revisions, finals, pairs, gate counts) and
-the buffers as versioned state, so a retried batch replaces its own output and
-a restart from the checkpoint neither loses nor repeats rows.
+At the end of a run, a further step takes in the records that still wait. Every step
+has its own number, output folders (revisions, finals, pairs, gate counts) and version of
+the buffers, so a repeated step replaces its own output and a restart from the
+checkpoint neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,7 +35,7 @@ from pyspark.sql import types as T
 from chronolog.operators.interval import interval_join
 from chronolog.sources.tables import LOG_SCHEMA
 from chronolog.streaming.gate import KEPT, TIMES_SCHEMA, advance_times, gate_records
-from chronolog.streaming.state import BatchState, last_batch, read_output, write_output, write_progress
+from chronolog.streaming.state import BatchState, read_output, read_progress, write_output, write_progress
 
 ANSWER_TYPE = T.StructType(
     [
@@ -92,6 +94,8 @@ READ_TO = T.StructType(
         T.StructField("log", T.StringType()),
         T.StructField("log_partition", T.IntegerType()),
         T.StructField("read_to", T.TimestampType()),
+        T.StructField("first_at", T.DoubleType()),
+        T.StructField("last_at", T.DoubleType()),
     ]
 )
 PAIR_ROW = T.StructType([T.StructField("left_seq", T.LongType()), T.StructField("right_seq", T.LongType())])
@@ -109,6 +113,7 @@ class LiveJoinConfig:
     lookback_ms: int = 5_000
     grace_ms: int = 3_600_000
     mode: str = "asof"  # "asof": revisions and finals; "interval": pairs
+    max_wait_s: float = 300  # after which a log without new records holds back the other no longer
 
 
 def tagged_streams(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -151,71 +156,82 @@ class LiveJoin:
     def __init__(self, spark: SparkSession, root: str, cfg: LiveJoinConfig = LiveJoinConfig()):
         self.spark, self.root, self.cfg = spark, root.rstrip("/"), cfg
         self.state = BatchState(spark, f"{self.root}/state")
-        self.last_batch = self.last_state = last_batch(spark, self.root)
+        self.last_step, self.last_batch = read_progress(spark, self.root)
         self._fresh = False
 
     # -- one micro-batch -------------------------------------------------
-    def _in_turn(self, batch: DataFrame, batch_id: int, ending: bool) -> DataFrame:
+    def _in_turn(self, batch: DataFrame, step: int, ending: bool) -> DataFrame:
         """The records whose turn has come: those that arrived before the point up to
-        which both logs have been read in their partition. The others are held, so
-        files of uneven size or number change nothing."""
-        st = self.state
-        batch = batch.select(*HELD_ROW.fieldNames()).unionByName(st.read("held", batch_id, HELD_ROW)).persist()
-        new = batch.groupBy("log", "log_partition").agg(F.max("ingest_time").alias("read_to"))
-        both = st.read("read_to", batch_id, READ_TO).unionByName(new).groupBy("log", "log_partition")
-        st.write(both.agg(F.max("read_to").alias("read_to")), "read_to", batch_id)
-        reached = st.latest("read_to", batch_id, READ_TO).groupBy("log_partition").agg(
-            F.when(F.count("*") == 2, F.min("read_to")).alias("_reached")
+        which both logs have been read in their partition, so files of uneven size or number
+        change nothing. A log that brought nothing for ``max_wait_s`` is not waited for. The
+        other records are held."""
+        st, now = self.state, time.time()
+        held = st.read("held", step, HELD_ROW).withColumn("_new", F.lit(False))
+        batch = batch.select(*HELD_ROW.fieldNames()).withColumn("_new", F.lit(True)).unionByName(held).persist()
+        new = batch.filter("_new").groupBy("log", "log_partition").agg(F.max("ingest_time").alias("read_to"))
+        new = new.withColumns({"first_at": F.lit(now), "last_at": F.lit(now)})
+        both = st.read("read_to", step, READ_TO).unionByName(new).groupBy("log", "log_partition")
+        ends = [F.max("read_to").alias("read_to"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
+        st.write(both.agg(*ends), "read_to", step)
+        waited = F.lit(now - self.cfg.max_wait_s)
+        active = F.col("last_at") > waited
+        reached = st.latest("read_to", step, READ_TO).groupBy("log_partition").agg(
+            F.min(F.when(active, F.col("read_to"))).alias("_reached"),
+            # Nobody to wait for: one log alone is active, and the other one had its time.
+            ((F.count_if(active) < 2) & ((F.count("*") == 2) | (F.min("first_at") <= waited))).alias("_alone"),
+            (F.count("*") == 2).alias("_both"),
         )
         # One row per log partition.
         timed = batch.join(F.broadcast(reached), "log_partition", "left")
-        ready = F.lit(ending) | F.coalesce(F.col("ingest_time") < F.col("_reached"), F.lit(False))
-        st.write(timed.filter(~ready).select(*HELD_ROW.fieldNames()), "held", batch_id)
+        in_turn = F.col("_alone") | (F.col("_both") & (F.col("ingest_time") < F.col("_reached")))
+        ready = F.lit(ending) | F.coalesce(in_turn, F.lit(False))
+        st.write(timed.filter(~ready).select(*HELD_ROW.fieldNames()), "held", step)
         self._read = batch
-        return timed.filter(ready).drop("_reached")
+        return timed.filter(ready).select(*HELD_ROW.fieldNames())
 
     def finish(self) -> None:
-        """Take in the records still held once the input has ended. If the job goes on
-        later, its next batch has the same id and replaces what this step wrote."""
-        last = self.last_batch
-        if last >= 0:
-            self.process(self.spark.createDataFrame([], HELD_ROW), last + 1, ending=True)
-            self.last_batch = last
-
-    def process(self, batch: DataFrame, batch_id: int, ending: bool = False) -> None:
+        """Take in the records still held once the input has ended, as a step of its own.
+        Records that come in a later run count as arrived after these."""
+        if self.last_step >= 0 and not self.state.latest("held", self.last_step, HELD_ROW).isEmpty():
+            self._step(self.spark.createDataFrame([], HELD_ROW), self.last_step + 1, self.last_batch, ending=True)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in a micro-batch. One that was finished, but not yet checked off when the
+        job stopped, comes again and is passed over."""
+        if batch_id > self.last_batch:
+            self._step(batch, self.last_step + 1, batch_id)
+
+    def _step(self, batch: DataFrame, step: int, of_batch: int, ending: bool = False) -> None:
         cfg, st = self.cfg, self.state
-        times = st.read("times", batch_id, TIMES_SCHEMA)
-        open_left = st.read("left", batch_id, LEFT_STATE)
-        right_buf = st.read("right", batch_id, RIGHT_STATE)
+        times = st.read("times", step, TIMES_SCHEMA)
+        open_left = st.read("left", step, LEFT_STATE)
+        right_buf = st.read("right", step, RIGHT_STATE)
 
         # The first batch starts from empty buffers: nothing to narrow or revise.
-        self._fresh = batch_id == 0
-        batch = self._in_turn(batch, batch_id, ending)
+        self._fresh = step == 0
+        batch = self._in_turn(batch, step, ending)
         gated = gate_records(batch, times, cfg.grace_ms).persist()
         try:
             write_output(
-                gated.groupBy("log", "status").agg(F.count(F.lit(1)).alias("records")), self.root, "counts", batch_id
+                gated.groupBy("log", "status").agg(F.count(F.lit(1)).alias("records")), self.root, "counts", step
             )
             kept = gated.filter(F.col("status") == KEPT)
             new_left = kept.filter(F.col("log") == "left")
             new_right = kept.filter(F.col("log") == "right").select(*RIGHT_STATE.fieldNames())
             new_times = advance_times(times, kept)
             if cfg.mode == "interval":
-                self._pairs(open_left, right_buf, new_left, new_right, batch_id)
+                self._pairs(open_left, right_buf, new_left, new_right, step)
                 fresh_left = self._unanswered(new_left)
                 open_next = (fresh_left if self._fresh else open_left.unionByName(fresh_left)).withColumn(
                     "_emit", F.lit(False)
                 )
             else:
-                open_next = self._answers(open_left, right_buf, new_left, new_right, batch_id)
+                open_next = self._answers(open_left, right_buf, new_left, new_right, step)
             rights = new_right if self._fresh else right_buf.unionByName(new_right)
-            self._evict(open_next, rights, new_times, batch_id)
-            st.write(new_times, "times", batch_id)
-            self.last_state = batch_id
-            if not ending:
-                write_progress(self.spark, self.root, batch_id)
-                self.last_batch = batch_id
-                st.forget_before(batch_id)
+            self._evict(open_next, rights, new_times, step)
+            st.write(new_times, "times", step)
+            write_progress(self.spark, self.root, step, of_batch)
+            self.last_step, self.last_batch = step, of_batch
         finally:
             gated.unpersist()
             self._read.unpersist()
@@ -225,7 +241,7 @@ class LiveJoin:
             *LEFT_FIELDS, F.lit(None).cast(ANSWER_TYPE).alias("ans"), F.lit(0).cast("long").alias("revisions")
         )
 
-    def _answers(self, open_left, right_buf, new_left, new_right, batch_id) -> DataFrame:
+    def _answers(self, open_left, right_buf, new_left, new_right, step) -> DataFrame:
         """Open left records with their answers after this batch; ``_emit`` marks a
         first or changed answer. Writes every revision on the way.
 
@@ -253,7 +269,7 @@ class LiveJoin:
         )
         kept = [F.col(f"left.{c}").alias(c) for c in ("row_key", "event_time", "key2", "val")]
         rows = changed.select("seq", *kept, "ans", "revision", F.col("at.time").alias("emitted_at"))
-        write_output(_answer_row(rows, "revision", "emitted_at"), self.root, "revisions", batch_id)
+        write_output(_answer_row(rows, "revision", "emitted_at"), self.root, "revisions", step)
         last = changed.groupBy(F.col("seq").alias("_seq")).agg(F.max(F.struct("revision", "ans")).alias("_last"))
         return lefts.join(last, F.col("seq") == F.col("_seq"), "left").select(
             *LEFT_FIELDS,
@@ -282,7 +298,7 @@ class LiveJoin:
         )
         return met.select("left", _answer_struct("_r_").alias("found"), at.alias("at"))
 
-    def _pairs(self, open_left, right_buf, new_left, new_right, batch_id) -> None:
+    def _pairs(self, open_left, right_buf, new_left, new_right, step) -> None:
         cfg = self.cfg
 
         def pairs(lefts, rights):
@@ -299,9 +315,9 @@ class LiveJoin:
             both = pairs(new_left, near_right).unionByName(
                 pairs(with_keys_of(open_left, new_right, ["row_key"]), new_right)
             )
-        write_output(both, self.root, "pairs", batch_id)
+        write_output(both, self.root, "pairs", step)
 
-    def _evict(self, open_next, rights, new_times, batch_id) -> None:
+    def _evict(self, open_next, rights, new_times, step) -> None:
         cfg, st = self.cfg, self.state
         # The partition count of a log is small and fixed, so its stream times
         # are broadcast to the buffers.
@@ -311,18 +327,18 @@ class LiveJoin:
         lefts = lefts.withColumn("_done", done).persist()
         try:
             if cfg.mode != "interval":
-                write_output(_answer_row(lefts.filter("_done")), self.root, "final", batch_id)
-                self.on_answers(lefts, new_times, batch_id)
-            st.write(lefts.filter(~F.col("_done")).select(*LEFT_STATE.fieldNames()), "left", batch_id)
+                write_output(_answer_row(lefts.filter("_done")), self.root, "final", step)
+                self.on_answers(lefts, new_times, step)
+            st.write(lefts.filter(~F.col("_done")).select(*LEFT_STATE.fieldNames()), "left", step)
         finally:
             lefts.unpersist()
         keep_r = F.col("_st").isNull() | (
             F.col("event_time") >= F.col("_st") - F.lit(cfg.grace_ms + cfg.lookback_ms)
         )
         kept_rights = rights.filter(F.col("row_key").isNotNull()).join(t, "log_partition", "left").filter(keep_r)
-        st.write(kept_rights.select(*RIGHT_STATE.fieldNames()), "right", batch_id)
+        st.write(kept_rights.select(*RIGHT_STATE.fieldNames()), "right", step)
 
-    def on_answers(self, lefts: DataFrame, new_times: DataFrame, batch_id: int) -> None:
+    def on_answers(self, lefts: DataFrame, new_times: DataFrame, step: int) -> None:
         """Called once per batch with the open left records and their answers
         (``_emit`` marks new or revised answers, ``_done`` final ones)."""
 
@@ -340,8 +356,8 @@ class LiveJoin:
         """Left records emitted once their answer could no longer change; with
         ``drain`` the records still buffered when the input ended are added."""
         out = read_output(self.spark, self.root, "final", ANSWER_ROW).drop("batch_id")
-        if drain and self.last_state >= 0:
-            rest = self.state.latest("left", self.last_state, LEFT_STATE)
+        if drain and self.last_step >= 0:
+            rest = self.state.latest("left", self.last_step, LEFT_STATE)
             out = out.unionByName(_answer_row(rest))
         return out
 

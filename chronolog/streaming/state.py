@@ -1,12 +1,11 @@
-"""State tables of a micro-batch job, one version per batch id.
-
-A job run with ``foreachBatch`` keeps its state as small Parquet tables under
-its checkpoint folder: ``<root>/<name>/v=<batch id>``. Batch ``n`` reads
-version ``n - 1`` and writes version ``n`` with overwrite, so a batch that is
-retried after a failure (Structured Streaming re-runs the last uncommitted
-batch id) recomputes the same version from the same input and replaces what a
-failed attempt may have left behind. Outputs are written the same way, one
-folder per batch id, which makes every sink idempotent.
+"""State tables of a micro-batch job, in two slots that take turns.
+
+A job run with ``foreachBatch`` counts its steps: one per micro-batch, and one more when
+it settles what it still holds at the end of a run. Its state lies in small Parquet
+tables under its checkpoint folder. Step ``n`` reads what step ``n - 1`` wrote and
+overwrites what step ``n - 2`` left, so the state never holds more than two versions, and a
+step that failed half-way can be repeated. Outputs have one folder per step, which a
+repeated step replaces; ``write_progress`` closes the step.
 """
 
 from __future__ import annotations
@@ -15,38 +14,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chronolog.session import remove_folder
-
 
 class BatchState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.written: set[tuple[str, int]] = set()
 
-    def path(self, name: str, batch_id: int) -> str:
-        return f"{self.root}/{name}/v={batch_id}"
+    def path(self, name: str, step: int) -> str:
+        return f"{self.root}/{name}/slot={step % 2}"
 
-    def read(self, name: str, batch_id: int, schema: T.StructType) -> DataFrame:
-        """The version written by the batch before ``batch_id`` (empty for the first)."""
-        if batch_id == 0:
+    def read(self, name: str, step: int, schema: T.StructType) -> DataFrame:
+        """The version written by the step before ``step`` (empty for the first)."""
+        if step == 0:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name, batch_id - 1))
-
-    def write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(name, batch_id))
-        self.written.add((name, batch_id))
+        return self.spark.read.schema(schema).parquet(self.path(name, step - 1))
 
-    def forget_before(self, batch_id: int) -> None:
-        """Delete the versions written here that no retry of ``batch_id`` or a later
-        batch can read."""
-        for name, version in sorted(v for v in self.written if v[1] < batch_id - 1):
-            remove_folder(self.spark, self.path(name, version))
-            self.written.discard((name, version))
+    def write(self, df: DataFrame, name: str, step: int) -> None:
+        df.write.mode("overwrite").parquet(self.path(name, step))
 
-    def latest(self, name: str, last_batch_id: int, schema: T.StructType) -> DataFrame:
-        """The version written by batch ``last_batch_id``."""
-        return self.read(name, last_batch_id + 1, schema)
+    def latest(self, name: str, last_step: int, schema: T.StructType) -> DataFrame:
+        """The version written by ``last_step``, to be read before the job goes on."""
+        return self.read(name, last_step + 1, schema)
 
 
 def output_path(root: str, name: str, batch_id: int) -> str:
@@ -69,15 +57,21 @@ def read_output(spark: SparkSession, root: str, name: str, schema: T.StructType)
         raise
 
 
-PROGRESS_ROW = T.StructType([T.StructField("done", T.LongType())])
+PROGRESS_ROW = T.StructType([T.StructField("step", T.LongType()), T.StructField("batch", T.LongType())])
 
 
-def write_progress(spark: SparkSession, root: str, batch_id: int) -> None:
-    """Record that batch ``batch_id`` finished all of its writes."""
-    write_output(spark.createDataFrame([(batch_id,)], PROGRESS_ROW), root, "progress", batch_id)
+def write_progress(spark: SparkSession, root: str, step: int, batch_id: int) -> None:
+    """Record that ``step`` finished all of its writes, with the last micro-batch taken in."""
+    BatchState(spark, root).write(spark.createDataFrame([(step, batch_id)], PROGRESS_ROW), "progress", step)
 
 
-def last_batch(spark: SparkSession, root: str) -> int:
-    """The last batch id that finished, or -1."""
-    done = read_output(spark, root, "progress", PROGRESS_ROW).agg(F.max("done")).first()[0]
-    return -1 if done is None else int(done)
+def read_progress(spark: SparkSession, root: str) -> tuple[int, int]:
+    """The last finished step and the last micro-batch taken in; -1 each before the first."""
+    try:
+        done = spark.read.schema(PROGRESS_ROW).parquet(f"{root.rstrip('/')}/progress/slot=*")
+        last = done.agg(F.max(F.struct("step", "batch")).alias("last")).first()["last"]
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        last = None
+    return (-1, -1) if last is None else (last["step"], last["batch"])

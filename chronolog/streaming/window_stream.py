@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from chronolog.functions.time import floor_to
 from chronolog.streaming.gate import DROPPED, KEPT, SET_ASIDE, TIMES_SCHEMA, advance_times, plausible_time, with_stream_time
-from chronolog.streaming.state import BatchState, last_batch, read_output, write_output, write_progress
+from chronolog.streaming.state import BatchState, read_output, read_progress, write_output, write_progress
 
 WINDOW_STATE = T.StructType(
     [
@@ -48,7 +48,7 @@ class LiveWindowCount:
     def __init__(self, spark: SparkSession, root: str, cfg: WindowConfig = WindowConfig()):
         self.spark, self.root, self.cfg = spark, root.rstrip("/"), cfg
         self.state = BatchState(spark, f"{self.root}/state")
-        self.last_batch = last_batch(spark, self.root)
+        self.last_batch = read_progress(spark, self.root)[1]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         cfg, st = self.cfg, self.state
@@ -80,7 +80,7 @@ class LiveWindowCount:
             st.write(merged.filter(~F.col("_closed")).select(*WINDOW_STATE.fieldNames()), "windows", batch_id)
             merged.unpersist()
             st.write(new_times, "times", batch_id)
-            write_progress(self.spark, self.root, batch_id)
+            write_progress(self.spark, self.root, batch_id, batch_id)
             self.last_batch = batch_id
         finally:
             gated.unpersist()
@@ -111,5 +111,4 @@ def run_window_count(
         .start()
     )
     q.awaitTermination()
-    job.last_batch = last_batch(spark, root)
     return job
