@@ -10,13 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronolog.plans.common import left_timed, right_timed
 from chronolog.session import run_dir
 from chronolog.streaming import jobs
 from chronolog.streaming.app import start_app
 from chronolog.streaming.asof_stream import LiveJoinConfig, run_live_join
+from chronolog.streaming.reconcile import reconcile
+from chronolog.streaming.value_table import LiveValueTable
 from chronolog.streaming.window_stream import WindowConfig, run_window_count
 
 LOOKBACK_MS = 5_000
+VALUE_LOOKBACK_MS = 1_000
 GRACE_MS = 3_600_000
 
 
@@ -81,6 +85,21 @@ def stream_join_grace(spark: SparkSession, data_dir: str) -> DataFrame:
     return _live(spark, data_dir, "stream_join_grace", "interval").pairs()
 
 
+def stream_latest_value_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest-value table kept current live: per left event time and channel, the last
+    left value and the right value in force within the second before."""
+    cfg = LiveJoinConfig(lookback_ms=VALUE_LOOKBACK_MS, grace_ms=GRACE_MS)
+    root = run_dir(spark, "stream_latest_value_table")
+    return run_live_join(spark, _log(data_dir, "left_log"), _log(data_dir, "right_log"), root, cfg, kind=LiveValueTable).table()
+
+
+def live_batch_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrections of the live as-of join by the full logs: left records whose live
+    answer is missing or wrong because records came beyond the grace."""
+    job = _live(spark, data_dir, "live_batch_reconcile", "asof")
+    return reconcile(job, left_timed(spark, data_dir), right_timed(spark, data_dir))
+
+
 def live_gate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per log the live as-of join kept, dropped behind the 1 h grace, or
     set aside (no event time, or over an hour ahead of arrival), to watch the grace."""
@@ -131,6 +150,23 @@ best AS (SELECT *, max(found) OVER (PARTITION BY seq ORDER BY came, who ROWS BET
          FROM arrived)
 SELECT seq, count(*) AS revisions FROM best WHERE before IS NULL OR found > before GROUP BY seq
 """
+STREAM_LATEST_VALUE_TABLE_SQL = _KEPT + """,
+g AS (SELECT event_time, key2, max({'i': ingest_time, 's': seq, 'v': val}).v AS x_val FROM kl WHERE key2 IS NOT NULL GROUP BY 1, 2)
+SELECT g.event_time, g.key2, g.event_time - g.event_time % 3000 AS window_start,
+       g.event_time - g.event_time % 3000 + 3000 AS window_end, g.x_val,
+       max({'t': r.event_time, 'i': r.ingest_time, 's': r.seq, 'v': r.val}).v AS y_val
+FROM g LEFT JOIN kr r ON g.key2 = r.key2 AND r.event_time BETWEEN g.event_time - 1000 AND g.event_time
+GROUP BY g.event_time, g.key2, g.x_val
+"""
+LIVE_BATCH_RECONCILE_SQL = _KEPT_ANSWER + """,
+whole AS (SELECT l.seq, max({'t': r.event_time, 'i': r.ingest_time, 's': r.seq, 'v': r.val}) AS a
+          FROM left_log l JOIN right_log r ON l.row_key = r.row_key AND l.key2 IS NOT DISTINCT FROM r.key2
+           AND r.event_time BETWEEN l.event_time - 5000 AND l.event_time GROUP BY l.seq)
+SELECT coalesce(whole.seq, best.seq) AS seq, best.right_event_time AS live_right_event_time, best.right_val AS live_right_val,
+       whole.a.t AS full_right_event_time, whole.a.v AS full_right_val
+FROM whole FULL JOIN best ON whole.seq = best.seq
+WHERE whole.a.t IS DISTINCT FROM best.right_event_time OR whole.a.v IS DISTINCT FROM best.right_val
+"""
 STREAM_JOIN_LATEST_FINAL_SQL = _KEPT_ANSWER + """
 SELECT kl.seq, kl.row_key, kl.event_time, kl.key2, kl.val, best.right_seq, best.right_event_time, best.right_val
 FROM kl LEFT JOIN best ON kl.seq = best.seq

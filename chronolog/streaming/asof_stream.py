@@ -113,6 +113,7 @@ class LiveJoinConfig:
     lookback_ms: int = 5_000
     grace_ms: int = 3_600_000
     mode: str = "asof"  # "asof": revisions and finals; "interval": pairs
+    partitions: int = 0  # of the logs, if known: the latest-value table frees nothing before all have sent records
     max_wait_s: float = 300  # after which a log without new records holds back the other no longer
 
 
@@ -204,8 +205,6 @@ class LiveJoin:
     def _step(self, batch: DataFrame, step: int, of_batch: int, ending: bool = False) -> None:
         cfg, st = self.cfg, self.state
         times = st.read("times", step, TIMES_SCHEMA)
-        open_left = st.read("left", step, LEFT_STATE)
-        right_buf = st.read("right", step, RIGHT_STATE)
 
         # The first batch starts from empty buffers: nothing to narrow or revise.
         self._fresh = step == 0
@@ -216,19 +215,8 @@ class LiveJoin:
                 gated.groupBy("log", "status").agg(F.count(F.lit(1)).alias("records")), self.root, "counts", step
             )
             kept = gated.filter(F.col("status") == KEPT)
-            new_left = kept.filter(F.col("log") == "left")
-            new_right = kept.filter(F.col("log") == "right").select(*RIGHT_STATE.fieldNames())
             new_times = advance_times(times, kept)
-            if cfg.mode == "interval":
-                self._pairs(open_left, right_buf, new_left, new_right, step)
-                fresh_left = self._unanswered(new_left)
-                open_next = (fresh_left if self._fresh else open_left.unionByName(fresh_left)).withColumn(
-                    "_emit", F.lit(False)
-                )
-            else:
-                open_next = self._answers(open_left, right_buf, new_left, new_right, step)
-            rights = new_right if self._fresh else right_buf.unionByName(new_right)
-            self._evict(open_next, rights, new_times, step)
+            self._take_in(kept, new_times, step)
             st.write(new_times, "times", step)
             write_progress(self.spark, self.root, step, of_batch)
             self.last_step, self.last_batch = step, of_batch
@@ -236,6 +224,21 @@ class LiveJoin:
             gated.unpersist()
             self._read.unpersist()
 
+    def _take_in(self, kept: DataFrame, new_times: DataFrame, step: int) -> None:
+        """Join the records that passed the gate with each other and the buffers."""
+        open_left = self.state.read("left", step, LEFT_STATE)
+        right_buf = self.state.read("right", step, RIGHT_STATE)
+        new_left = kept.filter(F.col("log") == "left")
+        new_right = kept.filter(F.col("log") == "right").select(*RIGHT_STATE.fieldNames())
+        if self.cfg.mode == "interval":
+            self._pairs(open_left, right_buf, new_left, new_right, step)
+            fresh_left = self._unanswered(new_left)
+            open_next = (fresh_left if self._fresh else open_left.unionByName(fresh_left)).withColumn("_emit", F.lit(False))
+        else:
+            open_next = self._answers(open_left, right_buf, new_left, new_right, step)
+        rights = new_right if self._fresh else right_buf.unionByName(new_right)
+        self._evict(open_next, rights, new_times, step)
+
     def _unanswered(self, new_left: DataFrame) -> DataFrame:
         return new_left.select(
             *LEFT_FIELDS, F.lit(None).cast(ANSWER_TYPE).alias("ans"), F.lit(0).cast("long").alias("revisions")
@@ -344,12 +347,15 @@ class LiveJoin:
 
     # -- results -----------------------------------------------------------
     def revisions(self) -> DataFrame:
-        return read_output(self.spark, self.root, "revisions", REVISION_ROW).drop("batch_id")
+        """Every revision, corrections included (:mod:`chronolog.streaming.reconcile`)."""
+        both = [read_output(self.spark, self.root, name, REVISION_ROW) for name in ("revisions", "corrections")]
+        return both[0].unionByName(both[1]).drop("batch_id")
 
     def latest_answers(self) -> DataFrame:
         """Compacted revisions: the last answer of every left record that has one."""
         rev = self.revisions()
-        last = rev.groupBy("seq").agg(F.max_by(F.struct(*ANSWER_ROW.fieldNames()), F.col("revision")).alias("r"))
+        order = F.struct("revision", "right_event_time", "right_seq")
+        last = rev.groupBy("seq").agg(F.max_by(F.struct(*ANSWER_ROW.fieldNames()), order).alias("r"))
         return last.select("r.*")
 
     def finals(self, drain: bool = True) -> DataFrame:
@@ -377,8 +383,9 @@ def run_live_join(
     root: str,
     cfg: LiveJoinConfig = LiveJoinConfig(),
     max_files_per_trigger: int | None = None,
+    kind: type[LiveJoin] = LiveJoin,
 ) -> LiveJoin:
-    """Run the live join over everything available in the two log folders and stop.
+    """Run the live join, or another ``kind`` of it, over everything available in the two log folders and stop.
 
     ``root`` holds the checkpoint, the state and the outputs; running again
     with the same ``root`` continues from the checkpoint.
@@ -389,7 +396,7 @@ def run_live_join(
         open_log_stream(spark, left_path, max_files_per_trigger=max_files_per_trigger),
         open_log_stream(spark, right_path, max_files_per_trigger=max_files_per_trigger),
     )
-    job = LiveJoin(spark, root, cfg)
+    job = kind(spark, root, cfg)
     q = (
         stream.writeStream.foreachBatch(job.process)
         .option("checkpointLocation", f"{root}/checkpoint")

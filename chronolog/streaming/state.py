@@ -15,6 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def row_type(**columns: str | T.DataType) -> T.StructType:
+    """The type of a row with these columns, in order."""
+    row = T.StructType()
+    for name, kind in columns.items():
+        row.add(name, kind)
+    return row
+
+
 class BatchState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

@@ -15,6 +15,7 @@ from chronolog.plans import (
     asof_queries,
     changelog_queries,
     ingest_queries,
+    landing_queries,
     lateness_queries,
     latest_queries,
     maintenance_queries,
@@ -30,6 +31,7 @@ MODULES = [
     asof_queries,
     changelog_queries,
     ingest_queries,
+    landing_queries,
     lateness_queries,
     latest_queries,
     maintenance_queries,
