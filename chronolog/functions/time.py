@@ -19,6 +19,11 @@ def floor_div(c: Column | str, n: int) -> Column:
     return F.call_function("div", c, F.lit(n)) - F.when(c % F.lit(n) < 0, F.lit(1)).otherwise(F.lit(0))
 
 
+def shifted(c: Column | str, ms: int) -> Column:
+    """A time, which must not be null, moved by ``ms`` but not beyond the range of a long."""
+    return F.coalesce(F.try_add(_c(c), F.lit(ms)), F.lit(2**63 - 1 if ms > 0 else -(2**63)))
+
+
 def floor_to(c: Column | str, n: int) -> Column:
     """``c`` rounded down to a multiple of ``n``; a value on a multiple stays."""
     return floor_div(c, n) * F.lit(n)

@@ -26,7 +26,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronolog.functions.time import floor_div
+from chronolog.functions.time import floor_div, shifted
 from chronolog.operators.scan import prefix_scan
 
 # Bucket width without a lookback: the buckets are chained, one carry row each.
@@ -138,7 +138,7 @@ def asof_join(
     if lookback_ms is not None:
         # A right row also serves the next bucket when it is within the lookback of it.
         first = floor_div(_T, bucket)
-        last = floor_div(F.col(_T) + F.lit(lookback_ms), bucket)
+        last = floor_div(shifted(_T, lookback_ms), bucket)
         r_blocks = r_tagged.withColumn(_BLK, F.explode(F.sequence(first, last)))
         l_blocks = l_tagged.withColumn(_BLK, floor_div(_T, bucket))
         w = Window.partitionBy(*keys, _BLK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -158,7 +158,7 @@ def asof_join(
     answers = scanned.filter(F.col(_SIDE) == left_side)
     ans = F.col(_ANS)
     if lookback_ms is not None:
-        ans = F.when(ans[_RT] >= F.col(_T) - F.lit(lookback_ms), ans)
+        ans = F.when(ans[_RT] >= shifted(_T, -lookback_ms), ans)
     answers = answers.withColumn(_ANS, ans)
     if how == "inner":
         answers = answers.filter(F.col(_ANS).isNotNull())

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronolog.functions.time import floor_div
+from chronolog.functions.time import floor_div, shifted
 
 _BLK = "_ij_block"
 
@@ -69,8 +69,8 @@ def interval_join(
     rb = right.filter(r_ok)
     for k, r in renamed.items():
         rb = rb.withColumnRenamed(k, r)
-    first = floor_div(F.col(right_time) - F.lit(after_ms), bucket)
-    last = floor_div(F.col(right_time) + F.lit(before_ms), bucket)
+    first = floor_div(shifted(right_time, -after_ms), bucket)
+    last = floor_div(shifted(right_time, before_ms), bucket)
     rb = rb.withColumn(f"_ij_r{_BLK}", F.explode(F.sequence(first, last)))
 
     cond = lb[_BLK] == rb[f"_ij_r{_BLK}"]
@@ -78,7 +78,7 @@ def interval_join(
         cond = cond & (lb[k] == rb[renamed[k]])
     for k in match:
         cond = cond & lb[k].eqNullSafe(rb[renamed[k]])
-    cond = cond & rb[right_time].between(lb[left_time] - F.lit(before_ms), lb[left_time] + F.lit(after_ms))
+    cond = cond & rb[right_time].between(shifted(lb[left_time], -before_ms), shifted(lb[left_time], after_ms))
     if how == "semi":
         return lb.join(rb, cond, "left_semi").drop(_BLK)
     joined = lb.join(rb, cond, how).drop(_BLK, f"_ij_r{_BLK}", *renamed.values())

@@ -141,13 +141,15 @@ def apply_patches(spark: SparkSession, patches: DataFrame, out_dir: str, lookbac
     """Correct what :func:`store_answers` wrote in ``out_dir``.
 
     Reads only the days the patches can reach, rewrites only the day folders of the
-    result in which an answer changes, and appends the patches to the history. Returns
-    the changed answers, also written to ``changes``."""
+    result in which an answer changes, and appends the patches to the history. Those that
+    are in it already are passed over. Returns the changed answers, also written to ``changes``."""
     time, reach = F.col("event_time"), F.lit(lookback_ms)
     near = _parts_of(patches, time - reach, time, time + reach)
     result = spark.read.parquet(f"{out_dir}/result")
     history = spark.read.parquet(f"{out_dir}/right_history")
     in_reach = F.col("day_part").isin(near)
+    applied = history.filter(in_reach & (F.col("src") == FROM_PATCH)).select("seq")
+    patches = patches.join(applied, "seq", "left_anti")
     left = result.filter(in_reach).select("seq", "row_key", "key2", "event_time")
     found = corrected_answers(left, history.filter(in_reach).drop("day_part"), patches, lookback_ms)
     found.write.mode("overwrite").parquet(f"{out_dir}/changes")

@@ -200,11 +200,12 @@ SELECT 'right', seq, row_key, make_timestamp(event_time * 1000), key1, key2, val
 """
 STREAM_COPY_SQL = "SELECT * FROM left_log WHERE event_time IS NOT NULL"
 CHANGELOG_SINK_SQL = """
-SELECT row_key, key2, records AS revision, seq, event_time, val FROM (
-  SELECT *, count(*) OVER (PARTITION BY row_key, key2) AS records,
-         row_number() OVER (PARTITION BY row_key, key2 ORDER BY event_time DESC, ingest_time DESC, seq DESC) AS rn
-  FROM right_log WHERE event_time IS NOT NULL AND row_key IS NOT NULL
-) WHERE rn = 1
+WITH r AS (SELECT *, {'t': event_time, 'i': ingest_time, 's': seq, 'v': val} AS best FROM right_log
+           WHERE event_time IS NOT NULL AND row_key IS NOT NULL),
+o AS (SELECT *, max(best) OVER (PARTITION BY row_key, key2 ORDER BY ingest_time, seq
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM r)
+SELECT row_key, key2, count(*) AS revision, max(best).s AS seq, max(best).t AS event_time, max(best).v AS val
+FROM o WHERE before IS NULL OR best > before GROUP BY 1, 2
 """
 RESULT_AS_STREAM_SQL = """
 SELECT DISTINCT row_key, log_partition, log_offset, make_timestamp(payload.event_time * 1000) AS row_time,

@@ -8,13 +8,15 @@ and a restart from the checkpoint continues without losing or repeating any.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chronolog.functions.time import event_ts
+from chronolog.functions.time import event_ts, floor_div
+from chronolog.operators.scan import prefix_scan
 from chronolog.sources.tables import LOG_SCHEMA, UPDATES_SCHEMA
-from chronolog.streaming.state import read_output, write_output
+from chronolog.streaming.gate import ARRIVAL_BLOCK_US
+from chronolog.streaming.state import BatchState, read_output, row_type, write_output
 
 
 Location = str | tuple[str, str] | DataFrame
@@ -115,34 +117,55 @@ CHANGELOG_ROW = T.StructType(
 )
 
 
+BEST = row_type(event_time="long", ingest_time="timestamp", seq="long", val="integer")
+NEWEST = row_type(row_key="string", key2="string", best=BEST, revision="long")
+
+
 def latest_value_changelog(spark: SparkSession, path: Location, root: str) -> DataFrame:
     """Maintain the newest record per row key and channel of a live log and
     write every update of that table to a keyed changelog.
 
-    A streaming aggregation in update mode (``max_by`` by event time, then
-    arrival) emits each key whose value may have changed in a micro-batch;
-    ``revision`` counts the records the key has seen, so it rises with each
-    update. Returns the changelog compacted to the last revision per key.
+    Records are taken in arrival order: each one newer than all before it, by event time and
+    then arrival, is an update; ``revision`` counts the updates of its key. Returns
+    the changelog compacted to the last revision per key.
     """
-    log = open_log_stream(spark, path).filter(F.col("event_time").isNotNull() & F.col("row_key").isNotNull())
-    table = log.groupBy("row_key", "key2").agg(
-        F.count(F.lit(1)).alias("revision"),
-        F.max_by(F.struct("seq", "event_time", "val"), F.struct("event_time", "ingest_time", "seq")).alias("v"),
-    )
+    state, keys = BatchState(spark, f"{root}/state"), ["row_key", "key2"]
+
+    def running(rows: DataFrame, value: Column, op: str, output: str, include_current: bool) -> DataFrame:
+        return prefix_scan(
+            rows,
+            partition_by=keys,
+            order_by=["ingest_time", "seq"],
+            value=value,
+            op=op,
+            output=output,
+            block=floor_div(F.unix_micros("ingest_time"), ARRIVAL_BLOCK_US),
+            include_current=include_current,
+        )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_output(batch.select("row_key", "key2", "revision", "v.*"), root, "changelog", batch_id)
-
-    q = (
-        table.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+        came = batch.select(*keys, "ingest_time", "seq", F.struct(*BEST.names).alias("best"), F.lit(1).cast("long").alias("updates"))
+        known = state.read("newest", batch_id, NEWEST).select(
+            *keys,
+            F.lit("0001-01-01 00:00:00").cast("timestamp").alias("ingest_time"),
+            F.lit(-(2**63)).cast("long").alias("seq"),
+            "best",
+            F.col("revision").alias("updates"),
+        )
+        rows = known.withColumn("known", F.lit(True)).unionByName(came.withColumn("known", F.lit(False)))
+        newer = running(rows, F.col("best"), "max", "before", False).filter(F.col("before").isNull() | (F.col("best") > F.col("before")))
+        steps = running(newer, F.col("updates"), "sum", "revision", True).persist()
+        try:
+            updates = steps.filter(~F.col("known")).select(*keys, "revision", "best.seq", "best.event_time", "best.val")
+            write_output(updates, root, "changelog", batch_id)
+            newest = steps.groupBy(*keys).agg(F.max("best").alias("best"), F.max("revision").alias("revision"))
+            state.write(newest, "newest", batch_id)
+        finally:
+            steps.unpersist()
+
+    _run(open_log_stream(spark, path).filter(F.col("event_time").isNotNull() & F.col("row_key").isNotNull()), root, handle)
     log_rows = read_output(spark, root, "changelog", CHANGELOG_ROW)
-    last = log_rows.groupBy("row_key", "key2").agg(F.max_by(F.struct(*CHANGELOG_ROW.fieldNames()), "revision").alias("c"))
+    last = log_rows.groupBy(*keys).agg(F.max_by(F.struct(*CHANGELOG_ROW.fieldNames()), "revision").alias("c"))
     return last.select("c.*")
 
 

@@ -75,3 +75,29 @@ def test_reconciling_twice_corrects_once(spark):
     assert [(r["seq"], r["live_right_val"], r["full_right_val"]) for r in added] == [(2, None, 8)]
     assert reconcile(job, left, right).count() == 0
     assert {r["seq"]: r["right_val"] for r in job.latest_answers().collect()} == {1: 7, 2: 8, 3: 7}
+
+
+def test_changelog_has_every_update_and_late_records_none(spark):
+    from chronolog.streaming.jobs import latest_value_changelog
+    from chronolog.streaming.state import read_output
+    from chronolog.streaming.jobs import CHANGELOG_ROW
+
+    root = tempfile.mkdtemp(prefix="chronolog-sink-")
+    rows = [(1, 1, "a", 50, "c", 1), (2, 2, "a", 40, "c", 2), (3, 3, "a", 50, "c", 3), (4, 4, "a", 60, "c", 4), (5, 5, "a", 55, "c", 5), (6, 6, "a", 70, None, 6)]
+    for part in (rows[:3], rows[3:]):
+        _log(spark, *part).coalesce(1).write.mode("append").parquet(f"{root}/log")
+        latest_value_changelog(spark, f"{root}/log", f"{root}/out")
+    found = {(r["seq"], r["revision"]) for r in read_output(spark, f"{root}/out", "changelog", CHANGELOG_ROW).collect()}
+    assert found == {(1, 1), (3, 2), (4, 3), (6, 1)}
+
+
+def test_times_at_the_ends_of_the_range_join(spark):
+    from chronolog.operators.asof import asof_join
+    from chronolog.operators.interval import interval_join
+
+    ends = spark.createDataFrame([("k", 2**63 - 1), ("k", -(2**63)), ("k", 0)], "k string, t long")
+    other = ends.withColumnRenamed("t", "u")
+    found = asof_join(ends, other, on=["k"], left_time="t", right_time="u", right_columns={"v": "u"}, lookback_ms=5)
+    assert {(r["t"], r["v"]) for r in found.collect()} == {(x, x) for x in (2**63 - 1, -(2**63), 0)}
+    pairs = interval_join(ends, other, on=["k"], left_time="t", right_time="u", before_ms=5, after_ms=5)
+    assert pairs.count() == 3

@@ -97,3 +97,14 @@ def test_live_jobs_take_a_streaming_dataframe(spark, tmp_path):
     log(spark, (1, 100, 5), (2, 200, 6)).write.parquet(f"{tmp_path}/in")
     stream = spark.readStream.schema(LOG_SCHEMA).parquet(f"{tmp_path}/in")
     assert sorted(r["seq"] for r in copy_stream(spark, stream, f"{tmp_path}/out").collect()) == [1, 2]
+
+
+def test_patches_applied_twice_change_nothing(spark, sf001):
+    from chronolog.plans import repair_queries as repair
+
+    out = tempfile.mkdtemp(prefix="chronolog-patches-")
+    assert repair.backfill_corrections(spark, sf001, out).count() > 0
+    stored = spark.read.parquet(f"{out}/right_history").count()
+    patches = repair.right_history(spark, sf001).filter(f"src = {repair.FROM_PATCH}")
+    assert repair.apply_patches(spark, patches, out).count() == 0
+    assert spark.read.parquet(f"{out}/right_history").count() == stored
