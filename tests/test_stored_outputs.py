@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -100,11 +101,9 @@ def test_live_jobs_take_a_streaming_dataframe(spark, tmp_path):
 
 
 def test_patches_applied_twice_change_nothing(spark, sf001):
-    from chronolog.plans import repair_queries as repair
-
     out = tempfile.mkdtemp(prefix="chronolog-patches-")
-    assert repair.backfill_corrections(spark, sf001, out).count() > 0
+    assert repair_queries.backfill_corrections(spark, sf001, out).count() > 0
     stored = spark.read.parquet(f"{out}/right_history").count()
-    patches = repair.right_history(spark, sf001).filter(f"src = {repair.FROM_PATCH}")
-    assert repair.apply_patches(spark, patches, out).count() == 0
+    patches = repair_queries.right_history(spark, sf001).filter(f"src = {repair_queries.FROM_PATCH}")
+    assert repair_queries.apply_patches(spark, patches, out).count() == 0
     assert spark.read.parquet(f"{out}/right_history").count() == stored
