@@ -19,6 +19,7 @@ from chronolog.plans import (
     lateness_queries,
     latest_queries,
     maintenance_queries,
+    nightly_queries,
     pair_queries,
     record_queries,
     repair_queries,
@@ -35,6 +36,7 @@ MODULES = [
     lateness_queries,
     latest_queries,
     maintenance_queries,
+    nightly_queries,
     pair_queries,
     record_queries,
     repair_queries,
