@@ -15,7 +15,9 @@ from chronolog.session import run_dir
 from chronolog.streaming import jobs
 from chronolog.streaming.app import start_app
 from chronolog.streaming.asof_stream import LiveJoinConfig, run_live_join
+from chronolog.streaming.expiring_table import run_expiring_table
 from chronolog.streaming.reconcile import reconcile
+from chronolog.streaming.session_stream import run_sessions
 from chronolog.streaming.value_table import LiveValueTable
 from chronolog.streaming.window_stream import WindowConfig, run_window_count
 
@@ -120,6 +122,18 @@ def stream_window_grace(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.finals()
 
 
+def live_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row key's bursts of left records, followed live: sessions that end after 5 s without
+    a record, extended and joined by records up to an hour late."""
+    return run_sessions(spark, _log(data_dir, "left_log"), run_dir(spark, "live_sessions")).sessions()
+
+
+def live_table_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported latest-value table kept live for an hour: every key that had a value, with
+    the one it has when the input ends, or marked as deleted."""
+    return run_expiring_table(spark, _log(data_dir, "table_updates"), run_dir(spark, "live_table_expiry")).table()
+
+
 _KEPT = """
 WITH a AS (SELECT 'left' AS log, * FROM left_log UNION ALL SELECT 'right' AS log, * FROM right_log),
 ok AS (SELECT * FROM a WHERE event_time IS NOT NULL AND event_time <= epoch_ms(ingest_time) + 3600000),
@@ -212,3 +226,24 @@ SELECT DISTINCT row_key, log_partition, log_offset, make_timestamp(payload.event
        payload.key2 AS key2, payload.x_val AS x_val, payload.y_val AS y_val
 FROM table_updates WHERE payload IS NOT NULL
 """
+LIVE_SESSIONS_SQL = """
+WITH ok AS (SELECT * FROM left_log WHERE row_key IS NOT NULL AND event_time <= epoch_ms(ingest_time) + 3600000),
+st AS (SELECT *, max(event_time) OVER (PARTITION BY log_partition ORDER BY ingest_time, seq
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS st FROM ok),
+s AS (SELECT row_key, event_time, lag(event_time) OVER (PARTITION BY row_key ORDER BY event_time) AS before
+      FROM st WHERE st IS NULL OR event_time >= st - 3600000),
+g AS (SELECT *, max(CASE WHEN before IS NULL OR event_time - before >= 5000 THEN event_time END)
+                OVER (PARTITION BY row_key ORDER BY event_time) AS session_start FROM s)
+SELECT row_key, session_start, max(event_time) + 5000 AS session_end, count(*) AS records FROM g GROUP BY 1, 2
+"""
+LIVE_TABLE_EXPIRY_SQL = """
+WITH u AS (SELECT DISTINCT row_key, log_partition, log_offset, payload, payload IS NULL AS gone, payload.event_time AS t,
+                  coalesce(payload.event_time <= epoch_ms(ingest_time) + 3600000, false) AS ok FROM table_updates),
+st AS (SELECT *, max(CASE WHEN ok THEN t END) OVER (PARTITION BY log_partition ORDER BY log_offset) AS st,
+              max(CASE WHEN ok THEN t END) OVER (PARTITION BY log_partition) AS final FROM u),
+last AS (SELECT log_partition, row_key, max({'o': log_offset, 'gone': gone, 'p': payload}) AS l, any_value(final) AS final
+         FROM st WHERE gone OR (ok AND t >= st - 3600000) GROUP BY 1, 2 HAVING NOT bool_and(gone)),
+d AS (SELECT *, l.gone OR l.p.event_time < final - 3600000 AS deleted FROM last)
+SELECT log_partition, row_key, deleted, CASE WHEN NOT deleted THEN l.p.event_time END AS event_time,
+       CASE WHEN NOT deleted THEN l.p.x_val END AS x_val, CASE WHEN NOT deleted THEN l.p.y_val END AS y_val FROM d
+"""

@@ -42,7 +42,8 @@ def open_log_stream(
     return reader.parquet(location)
 
 
-def _run(stream: DataFrame, root: str, handler) -> None:
+def run_batches(stream: DataFrame, root: str, handler) -> None:
+    """Hand everything available to ``handler (batch, batch_id)`` and stop."""
     q = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", f"{root}/checkpoint")
@@ -86,7 +87,7 @@ def typed_sources(spark: SparkSession, paths: dict[str, Location], root: str) ->
         )
         write_output(batch.filter(~ok), root, "rejects", batch_id)
 
-    _run(union, root, handle)
+    run_batches(union, root, handle)
     return read_output(spark, root, "records", SOURCE_ROW).drop("batch_id")
 
 
@@ -101,7 +102,7 @@ def copy_stream(spark: SparkSession, path: Location, root: str) -> DataFrame:
         write_output(batch.filter(ok), root, "copy", batch_id)
         write_output(batch.filter(~ok), root, "rejects", batch_id)
 
-    _run(open_log_stream(spark, path), root, handle)
+    run_batches(open_log_stream(spark, path), root, handle)
     return read_output(spark, root, "copy", LOG_SCHEMA).drop("batch_id")
 
 
@@ -163,7 +164,7 @@ def latest_value_changelog(spark: SparkSession, path: Location, root: str) -> Da
         finally:
             steps.unpersist()
 
-    _run(open_log_stream(spark, path).filter(F.col("event_time").isNotNull() & F.col("row_key").isNotNull()), root, handle)
+    run_batches(open_log_stream(spark, path).filter(F.col("event_time").isNotNull() & F.col("row_key").isNotNull()), root, handle)
     log_rows = read_output(spark, root, "changelog", CHANGELOG_ROW)
     last = log_rows.groupBy(*keys).agg(F.max_by(F.struct(*CHANGELOG_ROW.fieldNames()), "revision").alias("c"))
     return last.select("c.*")
