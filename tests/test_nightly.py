@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chronolog.plans import nightly_queries as nightly
 from chronolog.sources.tables import LOG_SCHEMA
+from chronolog.streaming.state import read_output
 from compare import duck
 
 START = datetime(2026, 3, 1)
@@ -98,6 +99,6 @@ def test_a_new_day_adds_only_its_own_delays(spark):
     log, root = _log(spark, 3, 200).filter("event_time is not null"), tempfile.mkdtemp(prefix="chronolog-days-")
     for day in (2, 2, 3, 5):
         nightly.summarize_delays({"left": log}, root, through=date(2026, 3, day))
-    stored = nightly.read_output(spark, root, "delays", nightly.DELAYS).groupBy("batch_id").agg(F.count("*").alias("n")).collect()
+    stored = read_output(spark, root, "delays", nightly.DELAYS).groupBy("batch_id").agg(F.count("*").alias("n")).collect()
     assert sorted(r["n"] for r in stored) == [1, 2, 2]
     assert nightly.delay_percentiles(spark, root).agg(F.max("records")).first()[0] == log.count()

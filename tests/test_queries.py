@@ -14,6 +14,7 @@ import pytest
 from chronolog.plans import (
     asof_queries,
     changelog_queries,
+    history_queries,
     ingest_queries,
     landing_queries,
     lateness_queries,
@@ -23,6 +24,7 @@ from chronolog.plans import (
     pair_queries,
     record_queries,
     repair_queries,
+    spelling_queries,
     stream_queries,
     window_queries,
 )
@@ -31,6 +33,7 @@ from compare import assert_same, duck
 MODULES = [
     asof_queries,
     changelog_queries,
+    history_queries,
     ingest_queries,
     landing_queries,
     lateness_queries,
@@ -40,6 +43,7 @@ MODULES = [
     pair_queries,
     record_queries,
     repair_queries,
+    spelling_queries,
     stream_queries,
     window_queries,
 ]
