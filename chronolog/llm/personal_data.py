@@ -36,15 +36,26 @@ REGION = re.compile(r"(?<!\S)(?:[^\s0-9@]+[ ])?(?:[^\s0-9@]*[0-9@]\S*[ ]?)+")
 
 # Forms to train on: # is any digit, and a card number gets its check digit.
 FORMS = {
-    "phone": ["+# (###) ###-####", "+## ### #######", "(###) ###-####", "###-###-####", "(###) ### ####", "+##-###-###-####", "###.###.####"],
-    "card": ["#### #### #### ####", "####-####-####-####", "################", "####.####.####.####", "#### ###### #####"],
+    "phone": ["+# (###) ###-####", "+## ### #######", "(###) ###-####", "###-###-####", "(###) ### ####", "+##-###-###-####", "###.###.####",
+              "#-###-###-####", "(###)###-####", "(####) ######"],
+    "card": ["#### #### #### ####", "####-####-####-####", "################", "####.####.####.####", "#### ###### #####", "####/####/####/####"],
     "ip": ["##.##.##.##", "###.#.#.#", "###.###.#.##"],
     "email": ["ab.##@mail#.example.com", "ab@example.org", "a.b@mail.example.com", "ab##@example.net"],
     "": ["####-##-##", "##:##", "##:##:##", "#,###.##", "####", "#", "##", "###", "#.##", "##.#", "#.#.#", "##/##/####", "####-####", "ab-####", "a#b#", "##%", "########",
-         "### ### ####", "#### ####", "## ## ##", "a##f#b###c##e", "@ab", "#### #### #### ###", "###########", "##########", "################", "## - ##", "(##)", "(####)", "#### ## ## ## ##"],
+         "### ### ####", "#### ####", "## ## ##", "a##f#b###c##e", "@ab", "#### #### #### ###", "###########", "##########", "################", "## - ##", "(##)", "(####)", "#### ## ## ## ##",
+         "###-##-####", "##.####, ##.####", "##.####, -###.####", "###-#-##-######-#", "###-#-####-####-#", "#-###-#####-#", "#####-####", "###-####", "##.##.####", "##.##.## ##:##",
+         "#,###,###", "###.###.###", "####/##", "##-##", "#.#.##.####", "##-#######", "###,### ###,###", "#### - ####", "(##) ##", "####-##-##T##:##:##"],
 }
-CUES = ["", "call ", "on ", "see the ", "no. ", "in "]
+CUES = ["", "call ", "on ", "see the ", "no. ", "in ", "at ", "number "]
 ENDS = ["", ".", ", and", " the", " or ##"]
+# Plain groups of digits are a phone number only after such a word.
+PLAIN_PHONES = ["### ### ####", "### ####", "##########", "#### ######", "### #### ####"]
+PHONE_CUES = ["phone ", "phone: ", "tel ", "tel. ", "tel: ", "mobile ", "mobile: ", "cell ", "fax: ", "telephone "]
+
+
+def _in_context(draw: random.Random, before: str, text: str, kind: str) -> tuple[str, list[tuple[int, int, str]]]:
+    after = re.sub("#", "7", draw.choice(ENDS))
+    return before + text + after, [(len(before), len(before) + len(text), kind)] if kind else []
 
 
 def _examples() -> list[tuple[str, list[tuple[int, int, str]]]]:
@@ -58,8 +69,9 @@ def _examples() -> list[tuple[str, list[tuple[int, int, str]]]]:
                     digits = re.sub(r"\D", "", text)
                     if kind == "card" and luhn(digits) or kind != "card" and not (len(digits) > 12 and luhn(digits)):
                         break
-                before, after = draw.choice(CUES), re.sub("#", "7", draw.choice(ENDS))
-                out.append((before + text + after, [(len(before), len(before) + len(text), kind)] if kind else []))
+                out.append(_in_context(draw, draw.choice(CUES), text, kind))
+        for form in PLAIN_PHONES:
+            out += [_in_context(draw, cue, re.sub("#", lambda _: draw.choice("0123456789"), form), "phone") for cue in draw.sample(PHONE_CUES, 3)]
     draw.shuffle(out)
     return out
 

@@ -11,7 +11,6 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
 from itertools import islice
 
 TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|[^\s]")
@@ -27,7 +26,6 @@ def luhn(digits: str) -> bool:
     return (sum(values[::2]) + sum(sum(divmod(2 * d, 10)) for d in values[1::2])) % 10 == 0
 
 
-@cache
 def _shape(token: str) -> str:
     return f"{min(len(token), 20)}" if token.isdecimal() else "a" if token.isalpha() else token
 
@@ -55,6 +53,8 @@ class Piece:
         left = self.text[self.spans[begin][0] - 1 : self.spans[begin][0]]
         before = (tokens[begin - 1] if begin else self.before).lower()
         around = f"<{_shape(before) if not left or left.isspace() else 'glued ' + _shape(before)}"
+        # The word before, also over one mark as in "phone: 5".
+        cue = before if begin == 0 or before.isalpha() else tokens[begin - 2].lower() if begin > 1 else self.before.lower()
         shape, digits, at, letters = [], "", False, False
         for end in range(begin, min(begin + MOST_TOKENS, len(tokens))):
             token = tokens[end]
@@ -67,9 +67,9 @@ class Piece:
             if (at or digits and not letters) and _solid(token):
                 right = self.text[self.spans[end][1] : self.spans[end][1] + 2]
                 glued = _solid(right[:1]) or len(right) == 2 and not right[0].isspace() and _solid(right[1])
-                yield end + 1, self._features("".join(shape), digits, at, around, glued)
+                yield end + 1, self._features("".join(shape), digits, at, around, glued, cue)
 
-    def _features(self, shape: str, digits: str, at: bool, around: str, glued: bool) -> tuple[str, ...]:
+    def _features(self, shape: str, digits: str, at: bool, around: str, glued: bool, cue: str) -> tuple[str, ...]:
         marks = "".join(sorted(set(re.sub("[0-9a]", "", shape))))
         n = len(digits)
         if at:
@@ -77,7 +77,7 @@ class Piece:
             mail = "mail" if "_" not in shape and "@" not in host and "." in host and name else "no mail"
             return (mail, "glued" if glued else "free", around if "glued" in around else "<")
         checked = "checked" if 13 <= n <= 19 and luhn(digits) else "unchecked"
-        return (f"={shape}", f"{n} {marks}", f"{n} {checked}", "glued" if glued else "free", around)
+        return (f"={shape}", f"{n} {marks}", f"{n} {checked}", "glued" if glued else "free", around, f"{cue} {n}")
 
 
 class SegmentCRF:
