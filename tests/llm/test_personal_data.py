@@ -1,6 +1,7 @@
-"""How well the segment model reads forms of personal data that it wasn't trained on.
+"""How well the segment model reads personal data with new digits and in new contexts.
 
-All numbers are made up for the test: # is a random digit."""
+Many of the forms are among those it is trained on, so this doesn't measure how it does on
+unseen ones. All numbers are made up for the test: # is a random digit."""
 
 from __future__ import annotations
 
@@ -29,7 +30,7 @@ def _filled(draw: random.Random, form: str) -> str:
     return re.sub("#", lambda _: draw.choice("0123456789"), form)
 
 
-def test_precision_and_recall_on_unseen_forms():
+def test_precision_and_recall_in_new_contexts():
     draw, right, missed, wrong = random.Random(3), 0, 0, 0
     for kind, forms in FOUND.items():
         for form in forms * 20:
