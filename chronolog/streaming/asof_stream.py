@@ -6,9 +6,9 @@ Both logs are read as streams and unioned; every micro-batch is handled by
 1. records wait until both logs have been read past their arrival, but not for a log
    that has been quiet for a while; then the grace gate labels each kept, dropped or
    set aside using its partition's stream time (:mod:`chronolog.streaming.gate`);
-2. new left records meet the buffered and new right records of their key and channel
-   within the lookback, and buffered left records the new right ones;
-3. in arrival order, each of these that is newer than the answer so far is a revision;
+2. left records, new and buffered, meet the right records of their key and channel
+   within the lookback; both are shuffled once, by key and stretch of time;
+3. in arrival order, each right record newer than the answer so far is a revision;
 4. left records that no later record can change (time behind the stream time
    by more than the grace) leave the buffer and are emitted as final; right
    records older than the stream time minus grace and lookback are evicted.
@@ -28,10 +28,12 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chronolog.functions.time import floor_div, shifted
+from chronolog.operators.asof import BUCKETS_PER_LOOKBACK, MIN_BUCKET_MS
 from chronolog.operators.interval import interval_join
 from chronolog.sources.tables import LOG_SCHEMA
 from chronolog.streaming.gate import KEPT, TIMES_SCHEMA, advance_times, gate_records
@@ -151,6 +153,12 @@ def _answer_row(df: DataFrame, *more: str) -> DataFrame:
     )
 
 
+def newest_revision() -> Column:
+    """Of a left record's revisions, the last one, without ``seq``."""
+    order = ["revision", "right_event_time", "right_seq"]
+    return F.max(F.struct(*order, *[c for c in ANSWER_ROW.fieldNames() if c not in ("seq", *order)]))
+
+
 class LiveJoin:
     """State and outputs of one live join, rooted at ``root``."""
 
@@ -206,7 +214,7 @@ class LiveJoin:
         cfg, st = self.cfg, self.state
         times = st.read("times", step, TIMES_SCHEMA)
 
-        # The first batch starts from empty buffers: nothing to narrow or revise.
+        # The first batch starts from empty buffers: nothing to revise.
         self._fresh = step == 0
         batch = self._in_turn(batch, step, ending)
         gated = gate_records(batch, times, cfg.grace_ms).persist()
@@ -214,6 +222,7 @@ class LiveJoin:
             write_output(
                 gated.groupBy("log", "status").agg(F.count(F.lit(1)).alias("records")), self.root, "counts", step
             )
+            self._read.unpersist()
             kept = gated.filter(F.col("status") == KEPT)
             new_times = advance_times(times, kept)
             self._take_in(kept, new_times, step)
@@ -230,76 +239,94 @@ class LiveJoin:
         right_buf = self.state.read("right", step, RIGHT_STATE)
         new_left = kept.filter(F.col("log") == "left")
         new_right = kept.filter(F.col("log") == "right").select(*RIGHT_STATE.fieldNames())
+        fresh_left = self._unanswered(new_left)
+        lefts = fresh_left if self._fresh else open_left.unionByName(fresh_left)
+        rights = new_right if self._fresh else right_buf.unionByName(new_right)
         if self.cfg.mode == "interval":
             self._pairs(open_left, right_buf, new_left, new_right, step)
-            fresh_left = self._unanswered(new_left)
-            open_next = (fresh_left if self._fresh else open_left.unionByName(fresh_left)).withColumn("_emit", F.lit(False))
-        else:
-            open_next = self._answers(open_left, right_buf, new_left, new_right, step)
-        rights = new_right if self._fresh else right_buf.unionByName(new_right)
-        self._evict(open_next, rights, new_times, step)
+            self._evict(lefts, rights, new_times, step)
+            return
+        answered = self._answers(lefts, rights).persist()
+        try:
+            write_output(self._revisions(answered), self.root, "revisions", step)
+            ans = F.when(F.col("ans_event_time").isNotNull(), _answer_struct("ans_")).alias("ans")
+            self._evict(
+                answered.select(*LEFT_FIELDS, ans, "revisions", F.col("last_at").isNotNull().alias("_emit")), rights, new_times, step
+            )
+        finally:
+            answered.unpersist()
 
     def _unanswered(self, new_left: DataFrame) -> DataFrame:
         return new_left.select(
             *LEFT_FIELDS, F.lit(None).cast(ANSWER_TYPE).alias("ans"), F.lit(0).cast("long").alias("revisions")
         )
 
-    def _answers(self, open_left, right_buf, new_left, new_right, step) -> DataFrame:
-        """Open left records with their answers after this batch; ``_emit`` marks a
-        first or changed answer. Writes every revision on the way.
+    def _answers(self, lefts: DataFrame, rights: DataFrame) -> DataFrame:
+        """Left records with their answers after this batch: ``ans_*``, ``revisions``,
+        ``last_at`` (when a first or changed answer came, else null) and ``before``, the
+        answers that this batch gave and replaced.
 
         Records are taken in arrival order within the batch too: each arrival that
         gives a left record a newer answer than all before is a revision, so the way
-        the input is cut into batches doesn't show."""
-        fresh = self._unanswered(new_left)
-        if self._fresh:
-            lefts = fresh
-            met = self._candidates(fresh, new_right)
-        else:
-            # Only buffered records whose key is in the batch can be touched by it.
-            lefts = open_left.unionByName(fresh)
-            near_right = with_keys_of(right_buf, new_left, ["row_key", "key2"]).unionByName(new_right)
-            touched = with_keys_of(open_left, new_right, ["row_key", "key2"])
-            met = self._candidates(fresh, near_right).unionByName(self._candidates(touched, new_right))
-        arrivals = met.groupBy("left.seq", "at").agg(F.first("left").alias("left"), F.max("found").alias("found"))
-        in_order = Window.partitionBy("seq").orderBy("at")
-        best = F.greatest(F.col("left.ans"), F.max("found").over(in_order))
-        steps = arrivals.withColumn("ans", best).withColumn(
-            "before", F.coalesce(F.lag("ans").over(in_order), F.col("left.ans"))
-        )
-        changed = steps.filter(F.col("before").isNull() | (F.col("ans") > F.col("before"))).withColumn(
-            "revision", F.col("left.revisions") + F.row_number().over(in_order)
+        the input is cut into batches doesn't show.
+
+        Both logs are shuffled once, by key and stretch of time. A right record also goes to
+        the next stretch if it reaches into it, so each left record finds there all that it can
+        meet. Answers are flat columns, which take little room when cached."""
+        reach = self.cfg.lookback_ms
+        width = max(BUCKETS_PER_LOOKBACK * reach, MIN_BUCKET_MS)
+        block, within = floor_div("event_time", width), F.pmod("event_time", F.lit(width)).cast("long")
+        # Left records without a key meet nothing; they are spread by number.
+        asking = lefts.withColumns({"_block": F.when(F.col("row_key").isNull(), F.col("seq")).otherwise(block), "_within": within})
+        copies = F.when(within + F.lit(reach) >= F.lit(width), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+        came = rights.filter(F.col("row_key").isNotNull()).select("row_key", "key2", "event_time", _answer_struct().alias("_right"), F.explode(copies).alias("_next"))
+        came = came.select(
+            "row_key", "key2", "_right", (block + F.col("_next")).alias("_block"), (within - F.col("_next") * F.lit(width)).alias("_within")
         )
-        kept = [F.col(f"left.{c}").alias(c) for c in ("row_key", "event_time", "key2", "val")]
-        rows = changed.select("seq", *kept, "ans", "revision", F.col("at.time").alias("emitted_at"))
-        write_output(_answer_row(rows, "revision", "emitted_at"), self.root, "revisions", step)
-        last = changed.groupBy(F.col("seq").alias("_seq")).agg(F.max(F.struct("revision", "ans")).alias("_last"))
-        return lefts.join(last, F.col("seq") == F.col("_seq"), "left").select(
+        until = Window.partitionBy("row_key", "key2", "_block").orderBy("_within").rangeBetween(Window.unboundedPreceding, 0)
+        met = asking.unionByName(came, allowMissingColumns=True).withColumn("_met", F.collect_list("_right").over(until))
+        met = met.filter(F.col("_right").isNull()).withColumn("_since", shifted("event_time", -reach))
+        newer = lambda r: (r["event_time"] >= F.col("_since")) & (F.col("ans").isNull() | (r > F.col("ans")))
+        met = met.withColumn("_met", F.filter("_met", newer)).withColumn("_newest", F.array_max("_met"))
+
+        arrival = lambda time, seq, log: F.struct(time.alias("time"), seq.alias("seq"), F.lit(log).alias("log"))
+        own = arrival(F.col("ingest_time"), F.col("seq"), 0)
+        step = lambda r: F.struct(F.greatest(own, arrival(r["ingest_time"], r["seq"], 1)).alias("at"), r.alias("ans"))
+
+        def follow(steps: Column, new: Column) -> Column:
+            last = F.get(steps, F.size(steps) - 1)
+            return (
+                F.when(last["ans"] >= new["ans"], steps)
+                .when(last["at"] == new["at"], F.concat(F.slice(steps, F.lit(1), F.size(steps) - 1), F.array(new)))
+                .otherwise(F.concat(steps, F.array(new)))
+            )
+
+        newest = F.array(step(F.col("_newest")))
+        in_order = F.array_sort(F.transform("_met", step))
+        # Mostly the newest record was there first, and nothing came before it.
+        steps = F.when(F.col("_newest").isNull(), F.slice(newest, 1, 0)).when(
+            arrival(F.col("_newest.ingest_time"), F.col("_newest.seq"), 1) < own, newest
+        ).otherwise(F.aggregate(in_order, F.slice(in_order, 1, 0), follow))
+        met = met.withColumn("_steps", steps).withColumn("_count", F.size("_steps"))
+        ans = F.coalesce("_newest", "ans")
+        return met.select(
             *LEFT_FIELDS,
-            F.coalesce("_last.ans", "ans").alias("ans"),
-            F.coalesce("_last.revision", "revisions").alias("revisions"),
-            F.col("_last").isNotNull().alias("_emit"),
+            *[ans[c].alias(f"ans_{c}") for c in ANSWER_TYPE.fieldNames()],
+            (F.col("revisions") + F.col("_count")).alias("revisions"),
+            F.get("_steps", F.col("_count") - 1)["at"]["time"].alias("last_at"),
+            F.when(F.col("_count") > 1, F.slice("_steps", F.lit(1), F.col("_count") - 1)).alias("before"),
         )
 
-    def _candidates(self, lefts: DataFrame, rights: DataFrame) -> DataFrame:
-        """``left``, ``found`` (a right record that may answer it) and ``at``, the later
-        of their arrivals."""
-        r = rights.select("row_key", "key2", *[F.col(c).alias(f"_r_{c}") for c in ANSWER_TYPE.fieldNames()])
-        met = interval_join(
-            lefts.select("row_key", "key2", "event_time", F.struct(*LEFT_STATE.fieldNames()).alias("left")),
-            r,
-            on=["row_key"],
-            match=["key2"],
-            left_time="event_time",
-            right_time="_r_event_time",
-            before_ms=self.cfg.lookback_ms,
-            after_ms=0,
-        )
-        arrival = lambda time, seq, log: F.struct(time.alias("time"), seq.alias("seq"), F.lit(log).alias("log"))
-        at = F.greatest(
-            arrival(F.col("left.ingest_time"), F.col("left.seq"), 0), arrival(F.col("_r_ingest_time"), F.col("_r_seq"), 1)
+    def _revisions(self, answered: DataFrame) -> DataFrame:
+        """One row for each first or changed answer."""
+        kept = ["seq", "row_key", "event_time", "key2", "val"]
+        came = answered.filter(F.col("last_at").isNotNull())
+        last = came.select(*kept, _answer_struct("ans_").alias("ans"), "revisions", F.col("last_at").alias("emitted_at"))
+        replaced = came.filter(F.col("before").isNotNull()).select(
+            *kept, (F.col("revisions") - F.size("before")).alias("_first"), F.posexplode("before").alias("_n", "_step")
         )
-        return met.select("left", _answer_struct("_r_").alias("found"), at.alias("at"))
+        replaced = replaced.select(*kept, F.col("_step.ans").alias("ans"), (F.col("_first") + F.col("_n")).alias("revisions"), F.col("_step.at.time").alias("emitted_at"))
+        return _answer_row(last.unionByName(replaced).withColumnRenamed("revisions", "revision"), "revision", "emitted_at")
 
     def _pairs(self, open_left, right_buf, new_left, new_right, step) -> None:
         cfg = self.cfg
@@ -327,14 +354,11 @@ class LiveJoin:
         t = F.broadcast(new_times.withColumnRenamed("stream_time", "_st"))
         lefts = open_next.join(t, "log_partition", "left")
         done = F.col("_st").isNotNull() & (F.col("event_time") < F.col("_st") - F.lit(cfg.grace_ms))
-        lefts = lefts.withColumn("_done", done).persist()
-        try:
-            if cfg.mode != "interval":
-                write_output(_answer_row(lefts.filter("_done")), self.root, "final", step)
-                self.on_answers(lefts, new_times, step)
-            st.write(lefts.filter(~F.col("_done")).select(*LEFT_STATE.fieldNames()), "left", step)
-        finally:
-            lefts.unpersist()
+        lefts = lefts.withColumn("_done", done)
+        if cfg.mode != "interval":
+            write_output(_answer_row(lefts.filter("_done")), self.root, "final", step)
+            self.on_answers(lefts, new_times, step)
+        st.write(lefts.filter(~F.col("_done")).select(*LEFT_STATE.fieldNames()), "left", step)
         keep_r = F.col("_st").isNull() | (
             F.col("event_time") >= F.col("_st") - F.lit(cfg.grace_ms + cfg.lookback_ms)
         )
@@ -354,9 +378,8 @@ class LiveJoin:
     def latest_answers(self) -> DataFrame:
         """Compacted revisions: the last answer of every left record that has one."""
         rev = self.revisions()
-        order = F.struct("revision", "right_event_time", "right_seq")
-        last = rev.groupBy("seq").agg(F.max_by(F.struct(*ANSWER_ROW.fieldNames()), order).alias("r"))
-        return last.select("r.*")
+        last = rev.groupBy("seq").agg(newest_revision().alias("r"))
+        return last.select("seq", "r.*").select(ANSWER_ROW.fieldNames())
 
     def finals(self, drain: bool = True) -> DataFrame:
         """Left records emitted once their answer could no longer change; with

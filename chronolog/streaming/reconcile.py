@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronolog.operators.asof import asof_join
-from chronolog.streaming.asof_stream import ANSWER_ROW, REVISION_ROW, LiveJoin
+from chronolog.streaming.asof_stream import REVISION_ROW, LiveJoin, newest_revision
 from chronolog.streaming.state import read_output, write_output
 
 CORRECTION_ROW = T.StructType(
@@ -39,14 +39,14 @@ def reconcile(job: LiveJoin, left: DataFrame, right: DataFrame) -> DataFrame:
         right_order=["ingest_time", "seq"],
         lookback_ms=job.cfg.lookback_ms,
     )
-    newest = F.max_by(F.struct("revision", *ANSWER_ROW.fieldNames()), F.struct("revision", "right_event_time", "right_seq"))
-    live = job.revisions().groupBy("seq").agg(newest.alias("live"))
-    both = full.select("seq", F.struct(*OWN, *ANSWER).alias("full")).join(live, "seq", "full")
+    live = job.revisions().groupBy("seq").agg(newest_revision().alias("live"))
+    both = full.select("seq", F.struct(*OWN[1:], *ANSWER).alias("full")).join(live, "seq", "full")
     same = F.lit(True)
     for c in ("right_event_time", "right_val"):
         same = same & F.col(f"full.{c}").eqNullSafe(F.col(f"live.{c}"))
     rows = both.filter(~same).select(
-        *[F.coalesce(f"full.{c}", f"live.{c}").alias(c) for c in OWN],
+        "seq",
+        *[F.coalesce(f"full.{c}", f"live.{c}").alias(c) for c in OWN[1:]],
         *[F.col(f"full.{c}").alias(c) for c in ANSWER],
         (F.coalesce("live.revision", F.lit(0)) + 1).alias("revision"),
         F.current_timestamp().alias("emitted_at"),
