@@ -78,6 +78,22 @@ def _known_by_night(left: DataFrame, right: DataFrame, first: int, nights: int)
     return spread(left, asked), spread(right, within)
 
 
+def _newest(left: DataFrame, known: DataFrame, match: list[str]) -> DataFrame:
+    """``left`` with the newest of the ``known`` right records before it, as ``right_*``."""
+    names = ("event_time", "ingest_time", "seq", "val", "arrived")
+    return asof_join(
+        left,
+        known,
+        on=["row_key"],
+        match=["key2", *match],
+        left_time="event_time",
+        right_time="event_time",
+        right_columns={f"right_{c}": c for c in names},
+        right_order=["ingest_time", "seq"],
+        how="left",
+    )
+
+
 def enrich_nights(left: DataFrame, right: DataFrame, root: str, through: date | None = None) -> DataFrame:
     """Add the left records that arrived since the last load, up to the day ``through``, to the
     enriched table in ``root``; returns the table.
@@ -103,23 +119,21 @@ def enrich_nights(left: DataFrame, right: DataFrame, root: str, through: date |
         event_day = floor_div("event_time", MS_PER_DAY)
         asked = new_left.select(event_day.alias("d")).filter(F.col("d").between(0, final + 1)).distinct()
         known = known.unionByName(_earlier_right(spark, root, load, [r["d"] for r in asked.collect()]).withColumn("arrived", F.lit(first)))
-    asking, known = _known_by_night(new_left, known, first, final - first + 1)
-    found = asof_join(
-        asking,
-        known,
-        on=["row_key"],
-        match=["key2", "span"],
-        left_time="event_time",
-        right_time="event_time",
-        right_columns={"right_event_time": "event_time", "right_ingest_time": "ingest_time", "right_seq": "seq", "right_val": "val"},
-        right_order=["ingest_time", "seq"],
-        how="left",
-    )
-    if final > first:
-        own = new_left.columns
-        newest = F.max(F.struct("right_event_time", "right_ingest_time", "right_seq", "right_val")).alias("r")
-        found = found.groupBy(*own).agg(newest).select(*own, "r.*")
-    write_output(found.withColumn("day", F.date_from_unix_date("arrived")).select(ENRICHED.names), root, "enriched", load)
+    found = enriched = _newest(new_left, known, [])
+    try:
+        if final > first:
+            found.persist()
+            # Few left records meet a right one that came on a later night: only these ask for what was known.
+            later = F.coalesce(F.col("right_arrived") > F.col("arrived"), F.lit(False))
+            early = found.filter(later).select(*new_left.columns, F.monotonically_increasing_id().alias("copy"))
+            asked = _newest(*_known_by_night(early, known, first, final - first + 1), ["span"])
+            own, answer = early.columns, [c for c in asked.columns if c.startswith("right_")]
+            then = asked.groupBy(*own).agg(F.max(F.struct(*answer)).alias("r")).select(*own, "r.*")
+            enriched = found.filter(~later).unionByName(then.select(found.columns))
+        enriched = enriched.withColumn("day", F.date_from_unix_date("arrived")).select(ENRICHED.names)
+        write_output(enriched, root, "enriched", load)
+    finally:
+        found.unpersist()
     _store_right(new_right, root, load)
     write_progress(spark, root, load, final)
     return enriched_table(spark, root)

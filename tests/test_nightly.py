@@ -54,6 +54,15 @@ def _expected(left, right):
     return out
 
 
+def test_repeated_left_records_each_keep_their_row(spark):
+    """Also when two nights are loaded at once, and the newest right record came a night too late."""
+    row = lambda i, day, t, v: (i, 0, i, START + timedelta(days=day), "k", t, None, "c", v)
+    left = spark.createDataFrame([row(1, 0, 5000, 1)] * 2 + [row(2, 1, 5000, 2)] * 2, LOG_SCHEMA)
+    right = spark.createDataFrame([row(10, 0, 1000, 7), row(11, 1, 4000, 8)], LOG_SCHEMA)
+    table = nightly.enrich_nights(left, right, tempfile.mkdtemp(prefix="chronolog-repeated-"))
+    assert sorted((r["seq"], r["right_seq"]) for r in table.collect()) == [(1, 10), (1, 10), (2, 11), (2, 11)]
+
+
 def test_enriched_night_by_night_or_at_once(spark):
     left, right = _log(spark, 1, 300), _log(spark, 2, 200)
     expected = _expected(left.collect(), right.collect())
