@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chronolog.operators.asof import asof_join
 from chronolog.operators.interval import interval_join
-from chronolog.plans.ingest_queries import INGEST_KEYED_RECORDS_SQL
+from chronolog.plans import ingest_queries
 from chronolog.session import run_dir
 from chronolog.sources import ingest, tables
 from chronolog.streaming.state import read_output, row_type, write_output
@@ -89,7 +89,7 @@ def landing_to_latest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 LANDING_TO_LATEST_SQL = f"""
-WITH rec AS ({INGEST_KEYED_RECORDS_SQL}), l AS (SELECT * FROM rec WHERE topic = 'left'), r AS (SELECT * FROM rec WHERE topic = 'right')
+WITH rec AS ({ingest_queries.INGEST_KEYED_RECORDS_SQL}), l AS (SELECT * FROM rec WHERE topic = 'left'), r AS (SELECT * FROM rec WHERE topic = 'right')
 SELECT l.source_file, l.line_no, l.row_key, l.event_time, l.key2, l.val,
        max({{'t': r.event_time, 'f': r.source_file, 'n': r.line_no, 'v': r.val}}).t AS right_event_time,
        max({{'t': r.event_time, 'f': r.source_file, 'n': r.line_no, 'v': r.val}}).v AS right_val
