@@ -101,7 +101,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     left = F.transform(F.filter(lined, lambda x: ~F.coalesce(x["gone"], F.lit(False))), lambda x: x["line"])
     text = F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     removed = F.coalesce(F.size(F.filter(gone, lambda x: x)), F.lit(0))
-    joined = docs.join(marks, key == F.col(f"{found}.doc"), "left")
+    # Texts are shuffled at any size, so disk use grows in step with them. The marks are hashed: texts needn't be sorted.
+    joined = docs.join(marks.hint("shuffle_hash"), key == F.col(f"{found}.doc"), "left")
     others = [F.col(f"`{c}`") if c != "text" else text.alias("text") for c in docs.columns if c != "removed_lines"]
     return joined.select(*others, F.when(gone.isNull(), 0).otherwise(removed).alias("removed_lines"))
 

@@ -136,6 +136,14 @@ def test_words_of_a_line_are_counted_however_far_apart(spark):
     assert [found[i]["text"] for i in range(2)] == [texts[0], "\n".join([own[1], own[1][::-1], padded])]
 
 
+def test_few_texts_take_the_same_path_as_many(spark):
+    """A join that turns from broadcast to shuffled as tables grow makes disk use jump."""
+    passage = words(83, 60)
+    left = remove_repeated_lines(table(spark, [passage, passage, words(84, 60)]))
+    assert [rows(left)[i]["removed_lines"] for i in range(3)] == [0, 1, 0]
+    assert "BroadcastHashJoin" not in left._jdf.queryExecution().executedPlan().toString()
+
+
 def test_quality_rules_follow_the_source(spark):
     good = [words(100 + i, 60) for i in range(300)]
     marked = " ".join(w + "###" for w in good[0].split())
