@@ -49,10 +49,7 @@ class LiveValueTable(LiveJoin):
         old_rights = self.state.read("rights", step, RIGHTS)
         rights = old_rights.withColumn("new", F.lit(False)).unionByName(new_rights.withColumn("new", F.lit(True))).persist()
 
-        first = lefts.groupBy(*GROUP).agg(F.min("x").alias("first"))
-        groups = old.withColumn("first", F.lit(None).cast(LEFT_VALUE)).unionByName(first, allowMissingColumns=True)
-        groups = groups.groupBy(*GROUP).agg(*[F.max(c).alias(c) for c in ("x", "y", "revisions", "first")])
-        groups = self._in_force(groups, rights).persist()
+        groups = self._in_force(self._open_groups(old, lefts), rights).persist()
         steps = self._changes(groups, lefts, rights).persist()
         try:
             written = steps.filter("changed").select(
@@ -71,6 +68,13 @@ class LiveValueTable(LiveJoin):
             for df in (steps, groups, rights):
                 df.unpersist()
 
+    def _open_groups(self, old: DataFrame, lefts: DataFrame) -> DataFrame:
+        """The groups kept so far and those of ``lefts``, with the first record that each got now."""
+        both = old.withColumn("first", F.lit(None).cast(LEFT_VALUE)).unionByName(
+            lefts.withColumnRenamed("x", "first"), allowMissingColumns=True
+        )
+        return both.groupBy(*GROUP).agg(*[F.max(c).alias(c) for c in ("x", "y", "revisions")], F.min("first").alias("first"))
+
     def _in_force(self, groups: DataFrame, rights: DataFrame) -> DataFrame:
         """``groups`` with the right record in force now (``newest``), and whether it came
         only after the group was there (``later``)."""
@@ -113,12 +117,12 @@ class LiveValueTable(LiveJoin):
         # A group of this step begins with its first left record.
         since = F.when(F.col("x").isNull(), _arrival("first", 0))
         turned = met.select(*GROUP, F.greatest(_arrival("found", 1), since).alias("at"), F.col("found").alias("y"))
-        arrivals = came.unionByName(turned, allowMissingColumns=True).groupBy(*GROUP, "at")
-        arrivals = arrivals.agg(F.max("x").alias("x"), F.max("y").alias("y"))
+        rows = before.unionByName(came, allowMissingColumns=True).unionByName(turned, allowMissingColumns=True)
         in_order = Window.partitionBy(*GROUP).orderBy(F.col("at").asc_nulls_first())
         so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-        rows = before.unionByName(arrivals, allowMissingColumns=True)
-        rows = rows.withColumns({"x": F.max("x").over(so_far), "y": F.max("y").over(so_far)})
+        # What came at the same moment counts as one arrival: each of its rows sees all of it.
+        reached = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        rows = rows.withColumns({"x": F.max("x").over(reached), "y": F.max("y").over(reached)})
         values = F.struct(F.col("x").isNotNull().alias("there"), F.col("x.val").alias("x_val"), F.col("y.val").alias("y_val"))
         rows = rows.withColumn("values", values)
         moved = F.col("at").isNotNull() & (F.col("values") != F.lag("values").over(in_order))

@@ -11,6 +11,8 @@ from datetime import datetime, timedelta
 from chronolog.sources.tables import LOG_SCHEMA
 from chronolog.streaming.asof_stream import RIGHT_STATE, LiveJoin, tagged_streams
 from chronolog.streaming.gate import TIMES_SCHEMA, gate_records
+from chronolog.streaming.state import row_type
+from chronolog.streaming.value_table import GROUPS, LEFT_VALUE, RIGHT_VALUE, LiveValueTable
 
 START = datetime(2026, 3, 1)
 HOUR = 3_600_000
@@ -34,6 +36,20 @@ def test_answers_take_one_shuffle(spark):
     assert [(r["seq"], r["ans_seq"], r["revisions"]) for r in answered.collect()] == [(1, 100, 1)]
 
 
+def test_value_table_moves_its_groups_once_a_step(spark):
+    job = LiveValueTable(spark, tempfile.mkdtemp(prefix="chronolog-once-"))
+    lefts = spark.createDataFrame([(1000, "c", (START, 1, 7)), (1000, "c", (START, 2, 8))], row_type(event_time="long", key2="string", x=LEFT_VALUE))
+    groups = job._open_groups(spark.createDataFrame([], GROUPS), lefts)
+    assert _shuffles(groups) == 1
+    found = row_type(key2="string", right_time="long", found=RIGHT_VALUE, new="boolean")
+    rights = spark.createDataFrame([("c", 500, (500, START + timedelta(seconds=1), 3, 9), True)], found)
+    joined = spark.createDataFrame(job._in_force(groups, rights).collect(), job._in_force(groups, rights).schema)
+    steps = job._changes(joined, lefts, rights)
+    assert steps._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(event_time") == 1
+    changes = sorted((r["revision"], r["x"]["val"], r["y"] and r["y"]["val"]) for r in steps.filter("changed").collect())
+    assert changes == [(1, 7, None), (2, 8, None), (3, 8, 9)]
+
+
 def test_gate_equals_one_pass_in_arrival_order(spark):
     """Many records lie about as far back as the grace, some jump ahead, and one has the least time."""
     r = random.Random(5)
